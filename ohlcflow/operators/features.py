@@ -236,12 +236,14 @@ def with_indicators(df: DataFrame, key: str = "symbol", order: str = "ts", pos:
     return df.drop("_gain", "_loss", "_macd_fast", "_macd_slow", "_avg_gain", "_avg_loss")
 
 
-def feature_frame(bars: DataFrame, causal: bool = False, key: str = "symbol", order: str = "ts") -> DataFrame:
+def feature_frame(bars: DataFrame, causal: bool = False, key: str = "symbol", order: str = "ts",
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """All derived columns of every bar, before incomplete rows are dropped.
 
     ``causal=False`` gives the 34 reference columns (labels included, with the
     look-ahead return statistics).  ``causal=True`` drops the labels and uses
-    trailing return statistics, so no value depends on a later bar.
+    trailing return statistics, so no value depends on a later bar.  ``carry``
+    names extra input columns passed through unchanged.
 
     Plan: one exchange on ``key``; one Window operator for every trailing
     frame, lag and lead; one for the return statistics; two for the
@@ -262,7 +264,7 @@ def feature_frame(bars: DataFrame, causal: bool = False, key: str = "symbol", or
     else:
         first.update(target_columns(w))
         first["_ret"] = first["return_1h"]
-    keep = BAR_COLUMNS if key in BAR_COLUMNS else [key, *BAR_COLUMNS]
+    keep = (BAR_COLUMNS if key in BAR_COLUMNS else [key, *BAR_COLUMNS]) + [c for c in carry if c not in BAR_COLUMNS]
     df = _add(bars.select(*keep), first)
     df = _add(df, return_stat_columns(w, "_ret"))
     df = with_indicators(df, key=key, order=order)
@@ -276,10 +278,11 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.na.drop(how="any", subset=subset)
 
 
-def build_features(bars: DataFrame, causal: bool = False, key: str = "symbol", order: str = "ts") -> DataFrame:
+def build_features(bars: DataFrame, causal: bool = False, key: str = "symbol", order: str = "ts",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """The feature table: every derived column, complete rows only.
 
     Reference form: a symbol with N bars keeps positions 25..N-2 (N-26 rows).
     Causal form: positions 25..N-1, newest bar included.
     """
-    return drop_incomplete(feature_frame(bars, causal, key, order))
+    return drop_incomplete(feature_frame(bars, causal, key, order, carry))
