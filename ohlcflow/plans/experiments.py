@@ -358,3 +358,102 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = sorted(rows, key=lambda r: -(r[4] if r[4] is not None else float("-inf")))
     return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(ranked)],
                                  "model string, mae double, mse double, rmse double, r2 double, rank int")
+
+
+# Forest search grid: trees x max depth x features per split x max leaves (None = unlimited).
+FOREST_GRID = {"trees": [50, 100, 200], "max_depth": [None, 5, 10], "features_per_split": ["sqrt", "log2"],
+               "max_leaves": [None, 5, 10]}
+UNLIMITED_DEPTH = 30
+
+
+def forest_depth(max_depth: int | None, max_leaves: int | None) -> int:
+    """Spark forests have no leaf cap; a cap of L leaves is met through depth floor(log2 L)."""
+    depth = UNLIMITED_DEPTH if max_depth is None else max_depth
+    if max_leaves is not None:
+        depth = min(depth, int(np.floor(np.log2(max_leaves))))
+    return depth
+
+
+def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated grid over random-forest direction classifiers; refit and save the best.
+
+    Candidates that map to the same Spark forest (a leaf cap met through
+    depth) are fitted once and reported once.  Fits of all candidates and
+    folds run concurrently.
+    """
+    from ohlcflow.models.persist import save_model
+    from ohlcflow.session import output_dir
+    _, data = standardized(reference_split(spark, data_dir), CLF_FEATURES)
+    data = data.withColumn("label", F.col("target_movement").cast("double"))
+    train = splits.kfold(data.where(F.col("split") == "train"), KEY, folds, SEED)
+    train = train.select(*KEY, "features", "label", "fold").persist()
+    grid = [(t, d, f, leaves) for t in FOREST_GRID["trees"] for d in FOREST_GRID["max_depth"]
+            for f in FOREST_GRID["features_per_split"] for leaves in FOREST_GRID["max_leaves"]]
+    distinct: dict = {}
+    for cand in grid:
+        distinct.setdefault((cand[0], forest_depth(cand[1], cand[3]), cand[2]), cand)
+    cands = list(distinct.values())
+
+    def make(t, d, f, leaves):
+        return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=t,
+                                      maxDepth=forest_depth(d, leaves), featureSubsetStrategy=f, seed=SEED)
+
+    scores, _ = cross_validate(train, cands, make, folds)
+    best = max(cands, key=lambda c: (scores[c], -cands.index(c)))
+    model = make(*best).fit(train)
+    save_model(spark, PipelineModel([model]), output_dir(spark, data_dir, "models", "forest_search"),
+               {"features": CLF_FEATURES, "candidate": list(best)})
+    test = data.where(F.col("split") == "test")
+    acc = float(model.transform(test).agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
+    train.unpersist()
+    return spark.createDataFrame(
+        [(t, d, f, leaves, float(scores[(t, d, f, leaves)]), (t, d, f, leaves) == best,
+          acc if (t, d, f, leaves) == best else None) for t, d, f, leaves in cands],
+        "trees int, max_depth int, features_per_split string, max_leaves int, cv_accuracy double, "
+        "chosen boolean, test_accuracy double")
+
+
+# ---------------------------------------------------------------- nearest neighbours
+
+def _knn_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Standardized classifier features (time hold-out) as arrays: training and test rows."""
+    _, data = standardized(time_split(spark, data_dir), CLF_FEATURES)
+    data = data.select(*KEY, "split", F.col("target_movement").cast("int").alias("target_movement"),
+                       F.array(*_z(CLF_FEATURES)).alias("x"))
+    train = data.where(F.col("split") == "train").select(*KEY, "x", F.col("target_movement").alias("label"))
+    test = data.where(F.col("split") == "test").select(*KEY, "x", "target_movement")
+    return train, test
+
+
+def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Exact k-nearest-neighbour direction vote for every test row against all training rows."""
+    from ohlcflow.operators.neighbours import majority_vote, neighbours
+    train, test = _knn_inputs(spark, data_dir)
+    nb = neighbours(train, test, k, KEY)
+    votes = majority_vote(nb, KEY, k)
+    return test.join(votes, KEY, "left").select(*KEY, "target_movement",
+                                                F.coalesce("predicted", F.lit(0)).cast("int").alias("predicted"))
+
+
+def approx_knn_classifier(spark: SparkSession, data_dir: str, k: int = 5, probe: int = 8) -> DataFrame:
+    """Approximate k-NN vote: only the ``probe`` nearest index cells of each test row are searched."""
+    from ohlcflow.operators.neighbours import majority_vote, neighbours
+    train, test = _knn_inputs(spark, data_dir)
+    nb = neighbours(train, test, k, KEY, probe=probe)
+    votes = majority_vote(nb, KEY, k)
+    return test.join(votes, KEY, "left").select(*KEY, "target_movement",
+                                                F.coalesce("predicted", F.lit(0)).cast("int").alias("predicted"))
+
+
+def knn_sweep(spark: SparkSession, data_dir: str, max_k: int = 100) -> DataFrame:
+    """Test accuracy for every k = 1..100 from one exact 100-neighbour search; the smallest best k."""
+    from ohlcflow.operators.neighbours import neighbours, sweep_accuracy
+    train, test = _knn_inputs(spark, data_dir)
+    nb = neighbours(train, test, max_k, KEY)
+    acc = sweep_accuracy(nb, test.select(*KEY, "target_movement"), KEY, max_k)
+    ks = spark.range(1, max_k + 1).select(F.col("id").cast("int").alias("k"))
+    acc = ks.join(acc, "k", "left")
+    # one row per k (max_k rows): rank them to flag the smallest k with the best accuracy
+    top = F.row_number().over(Window.orderBy(F.col("accuracy").desc_nulls_last(), F.col("k")))
+    return acc.select(F.col("k").cast("int"), "accuracy", (top == 1).alias("best"))
