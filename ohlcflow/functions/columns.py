@@ -55,3 +55,14 @@ def direction_label(c: str | Column) -> Column:
 def round6(c: str | Column) -> Column:
     """Half-up rounding to 6 decimals, identical in Spark and DuckDB (display only)."""
     return F.floor(col(c) * F.lit(1e6) + F.lit(0.5)) / F.lit(1e6)
+
+
+def right_sized(df, rows: int, rows_per_partition: int = 200_000):
+    """Fewer partitions for small inputs of iterative fits (one task per partition per iteration).
+
+    Never raises the partition count; large inputs keep their parallelism.
+    """
+    import math
+    want = max(1, math.ceil(rows / rows_per_partition))
+    have = df.rdd.getNumPartitions()
+    return df.coalesce(want) if want < have else df

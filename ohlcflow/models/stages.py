@@ -97,6 +97,7 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParam
     def __init__(self, *, inputCol: str = "features", outputCol: str = "rff", gamma: float = 1.0,
                  numFeatures: int = 128, inputDim: int = 1, seed: int = 42):
         super().__init__()
+        self._setDefault(inputCol="features", outputCol="rff", gamma=1.0, numFeatures=128, inputDim=1, seed=42)
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -128,6 +129,7 @@ class PlattCalibrationModel(Transformer, HasInputCol, HasOutputCol, DefaultParam
     def __init__(self, *, inputCol: str = "rawPrediction", outputCol: str = "p_up", marginCol: str = "margin",
                  a: float = -1.0, b: float = 0.0):
         super().__init__()
+        self._setDefault(inputCol="rawPrediction", outputCol="p_up", marginCol="margin", a=-1.0, b=0.0)
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
 from pyspark.sql import DataFrame
 
+from ohlcflow.functions.columns import right_sized
 from ohlcflow.models.stages import RandomFourierFeatures
 
 
@@ -39,6 +40,7 @@ class SupportVectorClassifier(Estimator, HasFeaturesCol, HasLabelCol):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         n = dataset.count()
+        dataset = right_sized(dataset, n)
         c = self.getOrDefault(self.C)
         feats = self.getFeaturesCol()
         stages = []
@@ -52,5 +54,10 @@ class SupportVectorClassifier(Estimator, HasFeaturesCol, HasLabelCol):
             feats = "_rff"
         svc = LinearSVC(featuresCol=feats, labelCol=self.getLabelCol(), regParam=1.0 / (c * max(n, 1)),
                         maxIter=self.getOrDefault(self.maxIter), standardization=False, fitIntercept=True)
-        stages.append(svc.fit(dataset))
+        # the optimizer passes over the rows once per iteration: keep the mapped rows cached
+        cached = dataset.select(feats, self.getLabelCol()).persist()
+        try:
+            stages.append(svc.fit(cached))
+        finally:
+            cached.unpersist()
         return PipelineModel(stages)

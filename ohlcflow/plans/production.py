@@ -20,7 +20,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ohlcflow.functions.columns import direction_label
+from ohlcflow.functions.columns import direction_label, right_sized
 from ohlcflow.models.persist import load_model, save_model, try_load_model
 from ohlcflow.models.stages import PlattCalibrationModel, PopulationScaler
 from ohlcflow.models.svc import SupportVectorClassifier
@@ -83,7 +83,10 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     exactly what later scoring jobs will produce.
     """
     rows = price_split(spark, data_dir)
-    model = price_pipeline().fit(rows.where(F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
+    train = right_sized(train, train.count()).persist()
+    model = price_pipeline().fit(train)
+    train.unpersist()
     path = model_path(spark, data_dir, PRICE)
     _FITTED[path] = model
     save_model(spark, model, path, {"features": REG_FEATURES, "label": "target_close", "causal": True,
@@ -155,7 +158,8 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     prep, prepared = _direction_inputs(train)
     prepared = splits.kfold(prepared.withColumn("label", F.col("target_movement").cast("double")),
                             KEY, SVC_FOLDS, SEED, label="target_movement")
-    prepared = prepared.select(*KEY, "direction_features", "label", "fold").persist()
+    prepared = prepared.select(*KEY, "direction_features", "label", "fold")
+    prepared = right_sized(prepared, prepared.count()).persist()
     cands = svc_candidates()
     # A linear kernel ignores gamma: fit each (C, linear) once and share the score.
     fit_keys = sorted({(c, g if k == "rbf" else None, k) for c, g, k in cands}, key=str)
