@@ -416,9 +416,9 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
 
 # ---------------------------------------------------------------- nearest neighbours
 
-def _knn_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Standardized classifier features (time hold-out) as arrays: training and test rows."""
-    _, data = standardized(time_split(spark, data_dir), CLF_FEATURES)
+def _knn_inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Standardized classifier features as arrays: training and test rows (time hold-out by default)."""
+    _, data = standardized(time_split(spark, data_dir) if rows is None else rows, CLF_FEATURES)
     data = data.select(*KEY, "split", F.col("target_movement").cast("int").alias("target_movement"),
                        F.array(*_z(CLF_FEATURES)).alias("x"))
     train = data.where(F.col("split") == "train").select(*KEY, "x", F.col("target_movement").alias("label"))
@@ -446,10 +446,10 @@ def approx_knn_classifier(spark: SparkSession, data_dir: str, k: int = 5, probe:
                                                 F.coalesce("predicted", F.lit(0)).cast("int").alias("predicted"))
 
 
-def knn_sweep(spark: SparkSession, data_dir: str, max_k: int = 100) -> DataFrame:
+def knn_sweep(spark: SparkSession, data_dir: str, max_k: int = 100, rows: DataFrame | None = None) -> DataFrame:
     """Test accuracy for every k = 1..100 from one exact 100-neighbour search; the smallest best k."""
     from ohlcflow.operators.neighbours import neighbours, sweep_accuracy
-    train, test = _knn_inputs(spark, data_dir)
+    train, test = _knn_inputs(spark, data_dir, rows)
     nb = neighbours(train, test, max_k, KEY)
     acc = sweep_accuracy(nb, test.select(*KEY, "target_movement"), KEY, max_k)
     ks = spark.range(1, max_k + 1).select(F.col("id").cast("int").alias("k"))
@@ -457,3 +457,36 @@ def knn_sweep(spark: SparkSession, data_dir: str, max_k: int = 100) -> DataFrame
     # one row per k (max_k rows): rank them to flag the smallest k with the best accuracy
     top = F.row_number().over(Window.orderBy(F.col("accuracy").desc_nulls_last(), F.col("k")))
     return acc.select(F.col("k").cast("int"), "accuracy", (top == 1).alias("best"))
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard: hold-out accuracy of seven direction classifiers on one random split.
+
+    Nearest neighbours use the best k of a 1..100 sweep on this split; the
+    forest and both support-vector entries are the chosen models of their
+    cross-validated searches.
+    """
+    from pyspark.ml.classification import NaiveBayes
+    rows = reference_split(spark, data_dir)
+    acc = {}
+    sweep = knn_sweep(spark, data_dir, rows=rows).where("best").collect()[0]
+    acc["knn"] = float(sweep["accuracy"])
+    _, data = standardized(rows, CLF_FEATURES)
+    data = data.withColumn("label", F.col("target_movement").cast("double")).persist()
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+
+    def test_acc(model) -> float:
+        return float(model.transform(test).agg(
+            F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
+
+    acc["gaussian_nb"] = test_acc(NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian").fit(train))
+    acc["tree_classifier"] = test_acc(DecisionTreeClassifier(
+        featuresCol="features", labelCol="label", impurity="gini", maxDepth=30, maxBins=1024, seed=SEED).fit(train))
+    acc["logistic_classifier"] = float(logistic_classifier(spark, data_dir).first()["test_accuracy"])
+    data.unpersist()
+    for name, job in (("forest_grid_search", forest_grid_search), ("linear_svc", linear_svc),
+                      ("kernel_svc_search", kernel_svc_search)):
+        acc[name] = float(job(spark, data_dir).where("chosen").first()["test_accuracy"])
+    ranked = sorted(acc.items(), key=lambda kv: -kv[1])
+    return spark.createDataFrame([(m, a, i + 1) for i, (m, a) in enumerate(ranked)],
+                                 "model string, accuracy double, rank int")

@@ -336,11 +336,11 @@ def point_in_time_forecasts(spark: SparkSession, data_dir: str, lookback: int =
     equi-join, features are computed per anchor, and the newest bar is scored.
     """
     from ohlcflow.operators.features import build_features
-    from ohlcflow.operators.series import count_at_or_before, slices_ending_at, with_positions
-    from ohlcflow.plans.bars import load_bars
+    from ohlcflow.operators.series import count_at_or_before, slices_ending_at
+    from ohlcflow.plans.series import positioned_bars
     from ohlcflow.sources.tables import read_table
     price, direction = production_models(spark, data_dir)
-    bars = with_positions(load_bars(spark, data_dir))
+    bars = positioned_bars(spark, data_dir)
     req = read_table(spark, data_dir, "forecast_requests").where(F.col("as_of").isNotNull()) \
         .select("request_id", "symbol", "as_of")
     anchored = count_at_or_before(bars, req, "as_of")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ohlcflow.operators import series
 from ohlcflow.plans.bars import CLEAN_BARS_SQL, load_bars
 from ohlcflow.schema import BAR_COLUMNS
+from ohlcflow.session import output_dir
+from ohlcflow.sources.store import materialize
 from ohlcflow.sources.tables import read_table
 
 
@@ -26,9 +28,20 @@ def gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.bar_gaps(load_bars(spark, data_dir))
 
 
+def positioned_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars with their series position, written once to the work folder.
+
+    Point-in-time jobs read the bars several times (hour index, same-hour
+    bars, slices); reading the stored table keeps the cleaning plan from
+    running once per use and cuts the lineage.
+    """
+    return materialize(series.with_positions(load_bars(spark, data_dir)),
+                       output_dir(spark, data_dir, "bars_positioned"))
+
+
 def request_history(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """For each request with an as-of time, the newest n bars of its symbol at or before it."""
-    bars = series.with_positions(load_bars(spark, data_dir))
+    bars = positioned_bars(spark, data_dir)
     req = read_table(spark, data_dir, "forecast_requests").where(F.col("as_of").isNotNull()) \
         .select("request_id", "symbol", "as_of")
     anchored = series.count_at_or_before(bars, req, "as_of")
