@@ -293,3 +293,21 @@ FEATURE_NULL_COUNTS_SQL = (
     f"WITH frame AS ({FEATURE_FRAME_SQL})\n" + "\nUNION ALL\n".join(
         f"SELECT '{c}' AS column, count_if({c} IS NULL)::BIGINT AS nulls, count(*)::BIGINT AS rows FROM frame"
         for c in FEATURE_TABLE_COLUMNS))
+
+
+def prepare_feature_files(spark: SparkSession, src: str, dst: str, src_format: str = "csv",
+                          dst_format: str = "parquet", symbol: str | None = None, causal: bool = False) -> str:
+    """File-to-file job: raw bar files (headed CSV by default) -> written feature table.
+
+    The bar files are cleaned like landed bar rows (parsing, validation,
+    corrections), every feature is derived in one window plan, incomplete rows
+    are dropped and the table is overwritten at ``dst`` (CSV with a header, or
+    Parquet) with a manifest beside it.
+    """
+    from ohlcflow.sources.bars import clean_bars, read_bar_files
+    bars = clean_bars(read_bar_files(spark, src, src_format, symbol))
+    table = feat.build_features(bars, causal=causal)
+    write_table(table, dst, dst_format)
+    write_manifest(spark, dst.rstrip("/") + "_manifest", {
+        "causal": causal, "columns": table.columns, "format": dst_format})
+    return dst

@@ -89,3 +89,12 @@ CLF_FEATURES = [
     "rolling_max_6h", "rolling_min_6h", "price_volatility_interaction", "hour_sin",
     "hour_cos", "day_sin", "day_cos",
 ]
+
+
+def feature_table_schema(causal: bool = False) -> StructType:
+    """Declared schema of a written feature table (needed to re-read it from CSV)."""
+    from pyspark.sql.types import IntegerType
+    cols = CAUSAL_TABLE_COLUMNS if causal else FEATURE_TABLE_COLUMNS
+    types = {"symbol": StringType(), "ts": TimestampNTZType()}
+    return StructType([StructField(c, types.get(c, IntegerType() if c in INT_FEATURES else DoubleType()))
+                       for c in cols])

@@ -93,3 +93,26 @@ def bars_from_frame(df: DataFrame, symbol: str | None = None) -> DataFrame:
     if "symbol" not in df.columns:
         df = df.withColumn("symbol", F.lit(symbol or "UNKNOWN"))
     return df.select(*BAR_COLUMNS)
+
+
+def read_bar_files(spark, path: str, fmt: str = "csv", symbol: str | None = None,
+                   ingested_at=None):
+    """Raw bar files as bar rows: headed CSV (or Parquet) with a colon-dated ``timestamp``.
+
+    Files of one instrument carry no symbol column: ``symbol`` names it, or,
+    when omitted, the file name (without extension, upper-cased) does.  Columns
+    are read by name with a declared schema; extra columns are ignored.  Rows
+    get an ``ingested_at`` (the file's modification time when not given) so
+    the usual cleaning and corrections apply.
+    """
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+    file_schema = StructType([StructField("timestamp", StringType()),
+                              *[StructField(c, DoubleType()) for c in PRICE_COLUMNS],
+                              StructField("symbol", StringType())])
+    reader = spark.read.schema(file_schema)
+    df = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    name = F.upper(F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1))
+    sym = F.lit(symbol) if symbol else F.coalesce(F.col("symbol"), name)
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz") if ingested_at is None \
+        else F.lit(ingested_at).cast("timestamp_ntz")
+    return df.select(sym.alias("symbol"), "timestamp", *PRICE_COLUMNS, landed.alias("ingested_at"))
