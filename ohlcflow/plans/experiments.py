@@ -117,29 +117,27 @@ def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    """Training rows projected on the top-k principal components of the standardized features."""
+    """Training rows projected on the top-k principal components of the standardized features.
+
+    Spark ML's PCA estimates the components from one distributed covariance
+    aggregation; its transform does not centre, so the projection subtracts
+    the training means explicitly.
+    """
+    from pyspark.ml.feature import PCA
     rows = time_split(spark, data_dir)
-    scaler = PopulationScaler(inputCols=CLF_FEATURES, suffix="_z").fit(rows.where(F.col("split") == "train"))
-    train = scaler.transform(rows.where(F.col("split") == "train"))
+    _, data = standardized(rows, CLF_FEATURES)
+    train = data.where(F.col("split") == "train").persist()
+    pcs_matrix = PCA(k=k, inputCol="features", outputCol="_pca").fit(train).pc.toArray()
     zc = _z(CLF_FEATURES)
-    p = len(zc)
-    row = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(zc)],
-                    *[F.covar_pop(zc[i], zc[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]).collect()[0]
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:k]
-    mean = [row[f"m{i}"] for i in range(p)]
+    mean = train.agg(*[F.avg(c) for c in zc]).collect()[0]
     pcs = []
-    for n, idx in enumerate(order):
-        v = vecs[:, idx]
+    for n in range(k):
         expr = F.lit(0.0)
         for j, c in enumerate(zc):
-            expr = expr + F.lit(float(v[j])) * (F.col(c) - F.lit(float(mean[j])))
+            expr = expr + F.lit(float(pcs_matrix[j, n])) * (F.col(c) - F.lit(float(mean[j])))
         pcs.append(expr.alias(f"pc{n + 1}"))
-    return train.select(*KEY, F.col("target_movement").cast("int"), *pcs)
+    out = train.select(*KEY, F.col("target_movement").cast("int"), *pcs)
+    return out
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -> DataFrame:
