@@ -8,10 +8,16 @@ from pyspark.sql import SparkSession
 from ohlcflow.sources.store import read_manifest, write_manifest
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, manifest: dict) -> None:
-    """Overwrite the model folder and its manifest (features in order, mode, parameters)."""
-    model.write().overwrite().save(path)
-    write_manifest(spark, path + "_manifest", manifest)
+def save_model(spark: SparkSession, model: PipelineModel, path: str, manifest: dict,
+               overwrite: bool = False) -> None:
+    """Save the model folder and its manifest (features in order, mode, parameters).
+
+    ``overwrite`` is for folders of the calling run only; by default an
+    existing folder is an error.
+    """
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
+    write_manifest(spark, path + "_manifest", manifest, mode="overwrite" if overwrite else "errorifexists")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:

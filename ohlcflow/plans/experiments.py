@@ -400,7 +400,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     best = max(cands, key=lambda c: (scores[c], -cands.index(c)))
     model = make(*best).fit(train)
     save_model(spark, PipelineModel([model]), output_dir(spark, data_dir, "models", "forest_search"),
-               {"features": CLF_FEATURES, "candidate": list(best)})
+               {"features": CLF_FEATURES, "candidate": list(best)}, overwrite=True)
     test = data.where(F.col("split") == "test")
     acc = float(model.transform(test).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])

@@ -127,15 +127,16 @@ def feature_table_path(spark: SparkSession, data_dir: str, causal: bool) -> str:
 
 def write_feature_table(spark: SparkSession, data_dir: str, causal: bool = False,
                         out: str | None = None, fmt: str = "parquet") -> str:
-    """Build the feature table from the raw bar rows and overwrite it at ``out``.
+    """Build the feature table from the raw bar rows and write it at ``out``.
 
     A manifest next to the table records the column list and whether the
     features are causal, so training and scoring jobs can refuse a table built
     with look-ahead.
     """
+    own = out is None
     out = out or feature_table_path(spark, data_dir, causal)
     table = feat.build_features(load_bars(spark, data_dir), causal=causal)
-    write_table(table, out, fmt)
+    write_table(table, out, fmt, mode="overwrite" if own else "errorifexists")
     write_manifest(spark, out + "_manifest", {
         "causal": causal,
         "columns": CAUSAL_TABLE_COLUMNS if causal else FEATURE_TABLE_COLUMNS,
@@ -301,13 +302,13 @@ def prepare_feature_files(spark: SparkSession, src: str, dst: str, src_format: s
 
     The bar files are cleaned like landed bar rows (parsing, validation,
     corrections), every feature is derived in one window plan, incomplete rows
-    are dropped and the table is overwritten at ``dst`` (CSV with a header, or
-    Parquet) with a manifest beside it.
+    are dropped and the table is written to ``dst`` (CSV with a header, or
+    Parquet) with a manifest beside it.  ``dst`` must not exist yet.
     """
     from ohlcflow.sources.bars import clean_bars, read_bar_files
     bars = clean_bars(read_bar_files(spark, src, src_format, symbol))
     table = feat.build_features(bars, causal=causal)
     write_table(table, dst, dst_format)
     write_manifest(spark, dst.rstrip("/") + "_manifest", {
-        "causal": causal, "columns": table.columns, "format": dst_format})
+        "causal": causal, "columns": table.columns, "format": dst_format}, mode="errorifexists")
     return dst

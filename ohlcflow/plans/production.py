@@ -90,7 +90,7 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = model_path(spark, data_dir, PRICE)
     _FITTED[path] = model
     save_model(spark, model, path, {"features": REG_FEATURES, "label": "target_close", "causal": True,
-                                    "split": "random 80/20 seed 42"})
+                                    "split": "random 80/20 seed 42"}, overwrite=True)
     loaded, _ = load_model(spark, path)
     return loaded.transform(rows.where(F.col("split") == "test")).select(*KEY, "target_close", "predicted_close")
 
@@ -188,7 +188,8 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _FITTED[path] = final
     save_model(spark, final, path, {"features": CLF_FEATURES, "label": "target_movement", "causal": True,
                                     "candidate": {"C": best[0], "gamma": best[1], "kernel": best[2]},
-                                    "platt": {"a": a, "b": b}, "split": "stratified 80/20 seed 42"})
+                                    "platt": {"a": a, "b": b}, "split": "stratified 80/20 seed 42"},
+               overwrite=True)
     prepared.unpersist()
     loaded, _ = load_model(spark, path)
     test = rows.where(F.col("split") == "test").withColumn("label", F.col("target_movement").cast("double"))

@@ -67,7 +67,7 @@ def design_matrix_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("target_movement").cast("double").alias("label")),
     }
     for name, df in mats.items():
-        write_table(df, f"{base}/{name}")
+        write_table(df, f"{base}/{name}", mode="overwrite")
     return spark.read.parquet(f"{base}/reg").unionByName(spark.read.parquet(f"{base}/clf"))
 
 

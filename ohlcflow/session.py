@@ -71,6 +71,16 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
 
 
+def run_id(spark: SparkSession) -> str:
+    """Identifier of this Spark application; each run writes under its own folder."""
+    return spark.sparkContext.applicationId
+
+
 def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Folder under the work folder for outputs derived from ``data_dir``."""
-    return "/".join([work_dir(spark), "ohlcflow", dataset_tag(data_dir), *parts])
+    """Folder of this run, under the work folder, for outputs derived from ``data_dir``.
+
+    Derived tables and models of a run live in a folder named by the run, so a
+    job only ever replaces what the same run wrote; earlier runs' outputs are
+    left alone.
+    """
+    return "/".join([work_dir(spark), "ohlcflow", run_id(spark), dataset_tag(data_dir), *parts])
