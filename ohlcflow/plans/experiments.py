@@ -35,6 +35,18 @@ from ohlcflow.schema import CLF_FEATURES, REG_FEATURES
 KEY = ["symbol", "ts"]
 SEED = 42
 
+# Results of the cross-validated searches in this process, by (run, data folder, search):
+# a leaderboard run after a search reuses its chosen model's score instead of refitting.
+_SEARCHES: dict[tuple, list] = {}
+
+
+def _remember(spark: SparkSession, data_dir: str, name: str, compute):
+    from ohlcflow.session import dataset_tag, run_id
+    key = (run_id(spark), dataset_tag(data_dir), name)
+    if key not in _SEARCHES:
+        _SEARCHES[key] = compute()
+    return _SEARCHES[key]
+
 
 def _z(cols: list[str]) -> list[str]:
     return [c + "_z" for c in cols]
@@ -317,7 +329,8 @@ def _svc_search(spark: SparkSession, data_dir: str, candidates: list, folds: int
 def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVC with C chosen from {1, 10} by stratified 3-fold CV on the training rows."""
     cands = [(1.0, None, "linear"), (10.0, None, "linear")]
-    scores, key_of, best, acc = _svc_search(spark, data_dir, cands, 3)
+    scores, key_of, best, acc = _remember(spark, data_dir, "linear_svc",
+                                          lambda: _svc_search(spark, data_dir, cands, 3))
     return spark.createDataFrame([(c, float(scores[key_of((c, g, k))]), (c, g, k) == best,
                                    acc if (c, g, k) == best else None) for c, g, k in cands],
                                  "c double, cv_accuracy double, chosen boolean, test_accuracy double")
@@ -328,7 +341,8 @@ KERNEL_SVC_GRID = [(c, g, k) for c in (199.0, 200.0, 201.0) for g in (0.01, 0.1)
 
 def kernel_svc_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final SVC search: C x gamma x kernel with stratified 5-fold CV, then the test accuracy."""
-    scores, key_of, best, acc = _svc_search(spark, data_dir, KERNEL_SVC_GRID, 5)
+    scores, key_of, best, acc = _remember(spark, data_dir, "kernel_svc_search",
+                                          lambda: _svc_search(spark, data_dir, KERNEL_SVC_GRID, 5))
     return spark.createDataFrame([(c, g, k, float(scores[key_of((c, g, k))]), (c, g, k) == best,
                                    acc if (c, g, k) == best else None) for c, g, k in KERNEL_SVC_GRID],
                                  "c double, gamma double, kernel string, cv_accuracy double, chosen boolean, "
@@ -379,6 +393,13 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     depth) are fitted once and reported once.  Fits of all candidates and
     folds run concurrently.
     """
+    rows = _remember(spark, data_dir, "forest_grid_search", lambda: _forest_search(spark, data_dir, folds))
+    return spark.createDataFrame(rows, "trees int, max_depth int, features_per_split string, max_leaves int, "
+                                       "cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def _forest_search(spark: SparkSession, data_dir: str, folds: int) -> list:
+    """Rows of the forest search: one per distinct candidate."""
     from ohlcflow.models.persist import save_model
     from ohlcflow.session import output_dir
     _, data = standardized(reference_split(spark, data_dir), CLF_FEATURES)
@@ -405,11 +426,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     acc = float(model.transform(test).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
     train.unpersist()
-    return spark.createDataFrame(
-        [(t, d, f, leaves, float(scores[(t, d, f, leaves)]), (t, d, f, leaves) == best,
-          acc if (t, d, f, leaves) == best else None) for t, d, f, leaves in cands],
-        "trees int, max_depth int, features_per_split string, max_leaves int, cv_accuracy double, "
-        "chosen boolean, test_accuracy double")
+    return [(t, d, f, leaves, float(scores[(t, d, f, leaves)]), (t, d, f, leaves) == best,
+             acc if (t, d, f, leaves) == best else None) for t, d, f, leaves in cands]
 
 
 # ---------------------------------------------------------------- nearest neighbours
