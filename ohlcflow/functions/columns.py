@@ -66,3 +66,14 @@ def right_sized(df, rows: int, rows_per_partition: int = 200_000):
     want = max(1, math.ceil(rows / rows_per_partition))
     have = df.rdd.getNumPartitions()
     return df.coalesce(want) if want < have else df
+
+
+def hour_floor(c: str | Column) -> Column:
+    """Start of the hour of a zone-less time, independent of the session time zone."""
+    t = col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` (zone-less times, fractional)."""
+    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1e6)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ohlcflow.functions.columns import series_window
+from ohlcflow.functions.columns import hour_floor, seconds_between, series_window
 from ohlcflow.schema import BAR_COLUMNS
 
 def _hour():
@@ -41,7 +41,7 @@ def bar_gaps(bars: DataFrame, key: str = "symbol", order: str = "ts") -> DataFra
         .where(F.col("_next") > F.col("_t") + _hour())
     start = F.col("_t") + _hour()
     end = F.col("_next") - _hour()
-    secs = F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))
+    secs = seconds_between(start, end)
     return g.select(key, start.alias("gap_start"), end.alias("gap_end"),
                     (F.floor(secs / 3600) + 1).cast("bigint").alias("missing_hours"))
 
@@ -64,7 +64,7 @@ def count_at_or_before(bars: DataFrame, requests: DataFrame, at: str, key: str =
     Requests outside a symbol's span are clamped to its first or last hour;
     requests for unknown symbols get 0.
     """
-    hour = F.date_trunc("hour", F.col(order)).cast("timestamp_ntz")
+    hour = hour_floor(order)
     per_hour = bars.groupBy(key, hour.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
     span = per_hour.groupBy(key).agg(F.min("_h").alias("_h0"), F.max("_h").alias("_h1"))
     dense = span.select(key, "_h0", "_h1", F.explode(
@@ -75,7 +75,7 @@ def count_at_or_before(bars: DataFrame, requests: DataFrame, at: str, key: str =
             Window.partitionBy(key).orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0))).alias("_before"))
     bounds = span.select(key, F.col("_h0").alias("_lo"), (F.col("_h1") + _hour()).alias("_hi"))
-    req_hour = F.date_trunc("hour", F.col(at)).cast("timestamp_ntz")
+    req_hour = hour_floor(at)
     r = requests.withColumn("_rid", F.monotonically_increasing_id()) \
         .join(bounds, key, "left") \
         .withColumn("_rh", F.least(F.greatest(req_hour, F.col("_lo")), F.col("_hi")))

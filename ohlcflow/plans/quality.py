@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ohlcflow.functions.columns import seconds_between
 from ohlcflow.plans.bars import load_bars
 from ohlcflow.sources.klines import classify_payloads, closed_candles
 from ohlcflow.sources.tables import read_table
@@ -21,8 +22,7 @@ def fetch_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     landed many times ever gathers its records in one place.
     """
     f = classify_payloads(read_table(spark, data_dir, "kline_fetches"))
-    delay = (F.unix_micros(F.col("landed_at").cast("timestamp")) -
-             F.unix_micros(F.col("fetched_at").cast("timestamp"))) / 1e6
+    delay = seconds_between("fetched_at", "landed_at")
     f = f.select("symbol", "fetch_id", "_reason", delay.alias("delay_s"))
     records = f.groupBy("symbol").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
