@@ -11,6 +11,7 @@ input folder yet, they run the training job first.
 from __future__ import annotations
 
 import random
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -46,9 +47,22 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_dir(spark, data_dir, "models", name)
 
 
+_WRITTEN: set[str] = set()
+_WRITE_LOCK = threading.Lock()
+
+
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Causal labelled rows, written once to the work folder for the multi-pass jobs."""
-    return materialize(labelled_causal_rows(spark, data_dir), output_dir(spark, data_dir, "labelled_causal"))
+    """Causal labelled rows, written once per run to the work folder for the multi-pass jobs.
+
+    Both training jobs (possibly running concurrently) read the same stored
+    table; the lock makes sure only the first writes it.
+    """
+    path = output_dir(spark, data_dir, "labelled_causal")
+    with _WRITE_LOCK:
+        if path not in _WRITTEN:
+            materialize(labelled_causal_rows(spark, data_dir), path)
+            _WRITTEN.add(path)
+    return spark.read.parquet(path)
 
 
 def price_pipeline() -> Pipeline:
@@ -202,16 +216,22 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
-    """The saved price and direction models for ``data_dir``, training them if absent."""
-    price = try_load_model(spark, model_path(spark, data_dir, PRICE))
-    if price is None:
-        train_price_model(spark, data_dir)
-        price = load_model(spark, model_path(spark, data_dir, PRICE))
-    direction = try_load_model(spark, model_path(spark, data_dir, DIRECTION))
-    if direction is None:
-        train_direction_model(spark, data_dir)
-        direction = load_model(spark, model_path(spark, data_dir, DIRECTION))
-    return price[0], direction[0]
+    """The saved price and direction models for ``data_dir``, training the missing ones.
+
+    The two training jobs are independent, so missing models train
+    concurrently: each job's small per-iteration stages leave cores idle that
+    the other can use.
+    """
+    paths = {PRICE: model_path(spark, data_dir, PRICE), DIRECTION: model_path(spark, data_dir, DIRECTION)}
+    found = {name: try_load_model(spark, path) for name, path in paths.items()}
+    trainers = {PRICE: train_price_model, DIRECTION: train_direction_model}
+    missing = [name for name, m in found.items() if m is None]
+    if missing:
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            list(pool.map(lambda name: trainers[name](spark, data_dir).count(), missing))
+        for name in missing:
+            found[name] = load_model(spark, paths[name])
+    return found[PRICE][0], found[DIRECTION][0]
 
 
 def score(features: DataFrame, price: PipelineModel, direction: PipelineModel, keep: list[str]) -> DataFrame:
