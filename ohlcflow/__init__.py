@@ -20,3 +20,21 @@ direction models.  The subpackages are
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value inside Spark tasks.
+
+    Arrow-batch functions (least-squares solves, random features, neighbour
+    search) then run on executors that do not have the package installed.
+    """
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_code_with_tasks()
