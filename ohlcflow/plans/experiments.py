@@ -138,7 +138,7 @@ def pca_projection(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     from pyspark.ml.feature import PCA
     rows = time_split(spark, data_dir)
     _, data = standardized(rows, CLF_FEATURES)
-    train = data.where(F.col("split") == "train").persist()
+    train = data.where(F.col("split") == "train").checkpoint()
     pcs_matrix = PCA(k=k, inputCol="features", outputCol="_pca").fit(train).pc.toArray()
     zc = _z(CLF_FEATURES)
     mean = train.agg(*[F.avg(c) for c in zc]).collect()[0]
