@@ -240,7 +240,7 @@ def feature_frame(bars: DataFrame, causal: bool = False, key: str = "symbol", or
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """All derived columns of every bar, before incomplete rows are dropped.
 
-    ``causal=False`` gives the 34 reference columns (labels included, with the
+    ``causal=False`` gives the 34 standard columns (labels included, with the
     look-ahead return statistics).  ``causal=True`` drops the labels and uses
     trailing return statistics, so no value depends on a later bar.  ``carry``
     names extra input columns passed through unchanged.
@@ -282,7 +282,7 @@ def build_features(bars: DataFrame, causal: bool = False, key: str = "symbol", o
                    carry: tuple[str, ...] = ()) -> DataFrame:
     """The feature table: every derived column, complete rows only.
 
-    Reference form: a symbol with N bars keeps positions 25..N-2 (N-26 rows).
+    Standard form: a symbol with N bars keeps positions 25..N-2 (N-26 rows).
     Causal form: positions 25..N-1, newest bar included.
     """
     return drop_incomplete(feature_frame(bars, causal, key, order, carry))

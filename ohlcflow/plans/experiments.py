@@ -1,4 +1,4 @@
-"""Model experiments on the reference feature table: fits, searches and leaderboards.
+"""Model experiments on the standard feature table: fits, searches and leaderboards.
 
 All fits are distributed Spark jobs over the stored feature table.  Inputs
 are z-scored with statistics of the training rows only (population
@@ -52,13 +52,13 @@ def _z(cols: list[str]) -> list[str]:
     return [c + "_z" for c in cols]
 
 
-def reference_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reference feature rows with the seeded 80/20 random split."""
+def standard_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard feature rows with the seeded 80/20 random split."""
     return splits.random_split(stored_feature_rows(spark, data_dir), KEY, 0.2, SEED)
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reference feature rows with the per-symbol time hold-out (last 20% of each symbol)."""
+    """Standard feature rows with the per-symbol time hold-out (last 20% of each symbol)."""
     return splits.time_holdout(stored_feature_rows(spark, data_dir))
 
 
@@ -194,13 +194,13 @@ def _prediction_rows(model, data: DataFrame, label: str, pred_name: str, as_int:
 
 
 def _fit_regressor(spark, data_dir, estimator) -> DataFrame:
-    _, data = standardized(reference_split(spark, data_dir), REG_FEATURES)
+    _, data = standardized(standard_split(spark, data_dir), REG_FEATURES)
     model = estimator.fit(data.where(F.col("split") == "train"))
     return _prediction_rows(model, data, "target_close", "predicted_close", False)
 
 
 def _fit_classifier(spark, data_dir, estimator) -> DataFrame:
-    _, data = standardized(reference_split(spark, data_dir), CLF_FEATURES)
+    _, data = standardized(standard_split(spark, data_dir), CLF_FEATURES)
     data = data.withColumn("label", F.col("target_movement").cast("double"))
     model = estimator.fit(data.where(F.col("split") == "train"))
     return _prediction_rows(model, data, "target_movement", "predicted", True)
@@ -245,7 +245,7 @@ def kernel_gamma(data: DataFrame) -> float:
 
 def kernel_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radial-kernel epsilon-insensitive regression (random Fourier features) for next close."""
-    _, data = standardized(reference_split(spark, data_dir), REG_FEATURES)
+    _, data = standardized(standard_split(spark, data_dir), REG_FEATURES)
     model = kernel_regressor_estimator(kernel_gamma(data)).fit(data.where(F.col("split") == "train"))
     return _prediction_rows(model, data, "target_close", "predicted_close", False)
 
@@ -266,7 +266,7 @@ def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Ridge logistic regression, 0.5|w|^2 + C * sum(log loss): coefficients and test accuracy."""
-    _, data = standardized(reference_split(spark, data_dir), CLF_FEATURES)
+    _, data = standardized(standard_split(spark, data_dir), CLF_FEATURES)
     data = data.withColumn("label", F.col("target_movement").cast("double"))
     train = data.where(F.col("split") == "train")
     n = train.count()
@@ -303,7 +303,7 @@ def cross_val_scores(spark: SparkSession, data_dir: str, c: float = 1.0, k: int
 
 def _svc_search(spark: SparkSession, data_dir: str, candidates: list, folds: int):
     """CV accuracy of SVC candidates on stratified folds of the training rows; refit the best."""
-    _, data = standardized(reference_split(spark, data_dir), CLF_FEATURES, out="direction_features")
+    _, data = standardized(standard_split(spark, data_dir), CLF_FEATURES, out="direction_features")
     data = data.withColumn("label", F.col("target_movement").cast("double"))
     train = splits.kfold(data.where(F.col("split") == "train"), KEY, folds, SEED, label="target_movement")
     train = train.select(*KEY, "direction_features", "label", "fold").persist()
@@ -351,7 +351,7 @@ def kernel_svc_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of five next-close regressors on one split, ranked by test R^2."""
-    _, data = standardized(reference_split(spark, data_dir), REG_FEATURES)
+    _, data = standardized(standard_split(spark, data_dir), REG_FEATURES)
     data = data.persist()
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     scored = {}
@@ -402,7 +402,7 @@ def _forest_search(spark: SparkSession, data_dir: str, folds: int) -> list:
     """Rows of the forest search: one per distinct candidate."""
     from ohlcflow.models.persist import save_model
     from ohlcflow.session import output_dir
-    _, data = standardized(reference_split(spark, data_dir), CLF_FEATURES)
+    _, data = standardized(standard_split(spark, data_dir), CLF_FEATURES)
     data = data.withColumn("label", F.col("target_movement").cast("double"))
     train = splits.kfold(data.where(F.col("split") == "train"), KEY, folds, SEED)
     train = train.select(*KEY, "features", "label", "fold").persist()
@@ -483,7 +483,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     cross-validated searches.
     """
     from pyspark.ml.classification import NaiveBayes
-    rows = reference_split(spark, data_dir)
+    rows = standard_split(spark, data_dir)
     acc = {}
     sweep = knn_sweep(spark, data_dir, rows=rows).where("best").collect()[0]
     acc["knn"] = float(sweep["accuracy"])

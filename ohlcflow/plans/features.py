@@ -122,7 +122,7 @@ def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_path(spark: SparkSession, data_dir: str, causal: bool) -> str:
-    return output_dir(spark, data_dir, "features", "causal" if causal else "reference")
+    return output_dir(spark, data_dir, "features", "causal" if causal else "standard")
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, causal: bool = False,
@@ -146,7 +146,7 @@ def write_feature_table(spark: SparkSession, data_dir: str, causal: bool = False
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch job: raw bar rows -> written reference feature table (34 derived columns), re-read."""
+    """Batch job: raw bar rows -> written standard feature table (34 derived columns), re-read."""
     out = write_feature_table(spark, data_dir, causal=False)
     return spark.read.parquet(out).select(*FEATURE_TABLE_COLUMNS)
 
@@ -261,7 +261,7 @@ def _from_frame(select: str, where: str = "") -> str:
     return f"WITH frame AS ({FEATURE_FRAME_SQL})\nSELECT {select} FROM frame {where}"
 
 
-_REF_COLS = ", ".join(FEATURE_TABLE_COLUMNS)
+_STANDARD_COLS = ", ".join(FEATURE_TABLE_COLUMNS)
 _CAUSAL_COLS = ", ".join(
     c if c not in ("return_mean_6h", "return_std_6h") else f"trailing_{c} AS {c}"
     for c in CAUSAL_TABLE_COLUMNS)
@@ -286,7 +286,7 @@ EMA_ADJUSTED_SQL = _from_frame("symbol, ts, close, ema_10, ema_30")
 EMA_RECURSIVE_SQL = _from_frame("symbol, ts, close, ema_rec_10, ema_rec_30")
 MACD_SQL = _from_frame("symbol, ts, close, macd")
 RSI_SQL = _from_frame("symbol, ts, close, rsi")
-REFERENCE_FEATURES_SQL = _from_frame(_REF_COLS, "WHERE " + " AND ".join(
+STANDARD_FEATURES_SQL = _from_frame(_STANDARD_COLS, "WHERE " + " AND ".join(
     f"{c} IS NOT NULL" for c in FEATURE_TABLE_COLUMNS))
 CAUSAL_FEATURES_SQL = f"WITH t AS ({_from_frame(_CAUSAL_COLS)})\nSELECT * FROM t WHERE " + " AND ".join(
     f"{c} IS NOT NULL" for c in CAUSAL_TABLE_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ohlcflow.operators import metrics, profile
 from ohlcflow.plans.bars import CLEAN_BARS_SQL, load_bars
-from ohlcflow.plans.features import REFERENCE_FEATURES_SQL, feature_rows
+from ohlcflow.plans.features import STANDARD_FEATURES_SQL, feature_rows
 
 
 # The nine price, volume and basic feature columns of the correlation matrix.
@@ -107,7 +107,7 @@ FROM g LEFT JOIN c ON g.symbol = c.symbol AND g.bin = c.bin
 
 
 CLOSE_HISTOGRAM_SQL = _histogram_sql(CLEAN_BARS_SQL, "close", 50)
-NAIVE_RESIDUAL_HISTOGRAM_SQL = _histogram_sql(REFERENCE_FEATURES_SQL, "target_close - close", 50)
+NAIVE_RESIDUAL_HISTOGRAM_SQL = _histogram_sql(STANDARD_FEATURES_SQL, "target_close - close", 50)
 
 
 def _density_sql() -> str:
@@ -138,15 +138,15 @@ def _corr(x: str, y: str) -> str:
             f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END")
 
 
-CORRELATION_MATRIX_SQL = f"WITH f AS ({REFERENCE_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
+CORRELATION_MATRIX_SQL = f"WITH f AS ({STANDARD_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
     f"SELECT '{x}' AS x, '{y}' AS y, {_corr(x, y)} AS corr FROM f" for x in MATRIX_COLUMNS for y in MATRIX_COLUMNS)
 
-TARGET_CORRELATIONS_SQL = f"WITH f AS ({REFERENCE_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
+TARGET_CORRELATIONS_SQL = f"WITH f AS ({STANDARD_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, {_corr(c, 'target_close')} AS corr_target_close, "
     f"{_corr(c, 'target_movement')} AS corr_target_movement FROM f" for c in SCREENED_FEATURES)
 
 PERSISTENCE_METRICS_SQL = f"""
-WITH f AS ({REFERENCE_FEATURES_SQL})
+WITH f AS ({STANDARD_FEATURES_SQL})
 SELECT symbol, count(*)::BIGINT AS n, avg(abs(target_close - close)) AS mae,
        avg((target_close - close) ^ 2) AS mse, sqrt(avg((target_close - close) ^ 2)) AS rmse,
        CASE WHEN sum((target_close - m) ^ 2) > 0
@@ -175,5 +175,5 @@ SELECT 'weighted avg', sum(pr * ap) / max(n), sum(rc * ap) / max(n), sum(f1 * ap
 """
 
 
-NAIVE_DIRECTION_REPORT_SQL = report_sql(REFERENCE_FEATURES_SQL, "target_movement",
+NAIVE_DIRECTION_REPORT_SQL = report_sql(STANDARD_FEATURES_SQL, "target_movement",
                                         "CASE WHEN close > open THEN 1 ELSE 0 END")

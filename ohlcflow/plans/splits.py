@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ohlcflow.models.stages import PopulationScaler
 from ohlcflow.operators import splits
-from ohlcflow.plans.features import REFERENCE_FEATURES_SQL, stored_feature_rows
+from ohlcflow.plans.features import STANDARD_FEATURES_SQL, stored_feature_rows
 from ohlcflow.schema import CLF_FEATURES, REG_FEATURES
 from ohlcflow.session import output_dir
 from ohlcflow.sources.store import write_table
@@ -73,7 +73,7 @@ def design_matrix_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 TIME_SERIES_FOLDS_SQL = f"""
-WITH f AS ({REFERENCE_FEATURES_SQL}),
+WITH f AS ({STANDARD_FEATURES_SQL}),
 p AS (SELECT symbol, ts, (row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1)::INT AS position,
              count(*) OVER (PARTITION BY symbol) AS n FROM f),
 b AS (SELECT *, n // 6 AS b FROM p)
@@ -85,7 +85,7 @@ FROM b
 _HOLDOUT_SQL = f"""
   SELECT *, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts DESC)
                       <= ceil(count(*) OVER (PARTITION BY symbol) * 0.2 - 1e-9) THEN 'test' ELSE 'train' END AS split
-  FROM ({REFERENCE_FEATURES_SQL})
+  FROM ({STANDARD_FEATURES_SQL})
 """
 
 
@@ -104,7 +104,7 @@ st AS (SELECT {stats} FROM h WHERE split = 'train')
 STANDARDIZED_SQL = _standardized_sql()
 
 DESIGN_MATRICES_SQL = f"""
-WITH f AS ({REFERENCE_FEATURES_SQL})
+WITH f AS ({STANDARD_FEATURES_SQL})
 SELECT 'reg' AS matrix, symbol, ts, [{', '.join(f'{c}::DOUBLE' for c in REG_FEATURES)}] AS features,
        target_close::DOUBLE AS label FROM f
 UNION ALL

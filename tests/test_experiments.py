@@ -52,7 +52,7 @@ def test_per_symbol_fits_match_numpy(spark, data_dir):
 def test_logistic_coefficients_are_at_the_optimum(spark, data_dir):
     got = ex.logistic_classifier(spark, data_dir).toPandas()
     w = got.set_index("term").coefficient
-    rows = ex.reference_split(spark, data_dir).toPandas()
+    rows = ex.standard_split(spark, data_dir).toPandas()
     tr = rows[rows.split == "train"]
     X = tr[CLF_FEATURES].to_numpy(float)
     sd = X.std(0)
