@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
+_WORK_LOCK = threading.Lock()
+
 
 def local_session(app_name: str = "ohlcflow", cores: int | str = "*", checkpoint_dir: str | None = None,
                   shuffle_partitions: int = 8) -> SparkSession:
@@ -54,12 +58,20 @@ def work_dir(spark: SparkSession) -> str:
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
     set with ``SparkContext.setCheckpointDir``).  Executors may be lost at any
     time, so intermediate tables live there, never on a machine-local disk.
+    A local master (one machine) with no folder configured gets a fresh
+    temporary one; on a cluster an unset folder is an error.
     """
-    found = _session_checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a shared folder "
-            "(HDFS, S3, ABFS, ...) before running ohlcflow jobs")
+    with _WORK_LOCK:
+        found = _session_checkpoint_dir(spark)
+        if not found:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set: point it at a shared folder "
+                    "(HDFS, S3, ABFS, ...) before running ohlcflow jobs")
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ohlcflow-work-"))
+            # Spark checkpoints into a fresh subfolder of the given one; every
+            # later lookup returns that subfolder, so use it from the start
+            found = _session_checkpoint_dir(spark)
     return found.rstrip("/")
 
 
