@@ -127,12 +127,18 @@ def _svc(c: float, gamma: float, kernel: str) -> SupportVectorClassifier:
 
 
 def cross_validate(data: DataFrame, candidates: list, make, folds: int, fold_col: str = "fold",
-                   parallelism: int = 4) -> tuple[dict, dict]:
+                   parallelism: int | None = None) -> tuple[dict, dict]:
     """Mean fold accuracy per candidate, fits run concurrently as independent Spark jobs.
 
+    ``parallelism`` (default: the session's default parallelism, 4 to 16) is
+    the number of fits in flight; a small fit input runs as one task per
+    optimizer pass, so concurrent fits are what keep the cores busy.
     Returns the scores and, per candidate, its fold models (for out-of-fold use).
     """
     jobs = [(cand, f) for cand in candidates for f in range(folds)]
+    if parallelism is None:
+        parallelism = min(16, max(4, data.sparkSession.sparkContext.defaultParallelism))
+    parallelism = max(1, min(parallelism, len(jobs)))
 
     def run(job):
         cand, f = job
