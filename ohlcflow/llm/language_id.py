@@ -116,7 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                for word in found.keys() - seen.keys():
+                for word in [w for w in found if w not in seen]:
                     seen[word] = known.word_scores(word)
                 totals = [math.sumprod(found.values(), x) for x in zip(*map(seen.get, found))]
                 best = max(totals)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ohlcflow.llm.key_filter import key_filter, slot
 from ohlcflow.llm.links import bucket_components
 from ohlcflow.llm.texts import pieces, shingle_sets
 from ohlcflow.session import work_dir
@@ -40,12 +41,15 @@ def set_name(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _describe(with_sets: bool):
+def _describe(kept: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None):
+    """Name, signature and number of shingles of every text, or the shingles of those that a filter keeps."""
+    with_sets = kept is not None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=2 << 20):
+        for piece in pieces(map(kept, batches) if kept else batches, limit=2 << 20):
             sets = shingle_sets(piece.column("text"))
             signed = [x.tobytes() for x in signatures(sets)]
-            last = pa.array([s.tobytes() for s in sets], pa.binary()) if with_sets else pa.array(list(map(len, sets)), pa.int64())
+            last = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())) if with_sets else pa.array(list(map(len, sets)), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [piece.column("_key"), pa.array(list(map(set_name, sets)), pa.int64()), pa.array(signed, pa.binary()), last],
                 names=["_key", "node", "signature", "shingles" if with_sets else "n_shingles"])
@@ -63,18 +67,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     work_dir(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    described = rows.mapInArrow(_describe(False), f"_key {kind}, node long, signature binary, n_shingles long").checkpoint()
+    described = rows.mapInArrow(_describe(), f"_key {kind}, node long, signature binary, n_shingles long").checkpoint()
     full = described.where("n_shingles > 0")
     distinct = full.groupBy("node").agg(F.first("signature").alias("signature"), F.min("_key").alias("_key"))
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", 4 * ROWS * k + 1, 4 * ROWS)) for k in range(BANDS)))
     banded = distinct.select("node", "_key", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared.select("bucket"), "bucket").checkpoint()
-    wanted = members.select("_key").distinct()
-    # a key that several rows have brings all their texts; only those of members are ever asked for
-    nodes = (rows.join(wanted, "_key", "left_semi")
-             .mapInArrow(_describe(True), f"_key {kind}, node long, signature binary, shingles binary")
-             .drop("_key").dropDuplicates(["node"]).checkpoint())
+    nodes = (rows.withColumn("slot", slot(F.col("_key")))
+             .mapInArrow(_describe(key_filter(members, "_key")), f"_key {kind}, node long, signature binary, shingles array<long>")
+             .drop("_key").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
     joined = bucket_components(members.select("bucket", "node"), nodes, threshold)
     labelled = (described.select("_key", "node", "n_shingles").join(joined, "node", "left")
                 .withColumn("_group", F.coalesce("component", "node")))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ohlcflow.llm.key_filter import key_filter, slot
 from ohlcflow.llm.links import bucket_components
 from ohlcflow.llm.texts import mixed, pieces, shingles
 from ohlcflow.session import work_dir
@@ -79,12 +80,12 @@ def _outline(least: int):
     return run
 
 
-def _sets(least: int):
+def _sets(least: int, kept: Callable[[pa.RecordBatch], pa.RecordBatch]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=2 << 20):
+        for piece in pieces(map(kept, batches), limit=2 << 20):
             _, hashes, rolled, first, lengths = _split(piece, least)
-            sets = [np.unique(rolled[a: a + n - _SHINGLE + 1]).tobytes() for a, n in zip(first, lengths)]
-            yield pa.RecordBatch.from_arrays([pa.array(_names(hashes, first, lengths)), pa.array(sets, pa.binary())], names=["node", "shingles"])
+            sets = [np.unique(rolled[a: a + n - _SHINGLE + 1]).view(np.int64) for a, n in zip(first, lengths)]
+            yield pa.RecordBatch.from_arrays([pa.array(_names(hashes, first, lengths)), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
     return run
 
 
@@ -111,9 +112,10 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = (banded.join(shared.select("bucket"), "bucket").groupBy("bucket", "node").agg(F.min("_key").alias("_key"))
                .checkpoint())
-    nodes = (rows.join(members.select("_key").distinct(), "_key", "left_semi").mapInArrow(_sets(least), "node long, shingles binary")
+    nodes = (rows.withColumn("slot", slot(F.col("_key")))
+             .mapInArrow(_sets(least, key_filter(members, "_key")), "node long, shingles array<long>")
              .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-             .withColumn("signature", F.lit(b"")).checkpoint())
+             .withColumn("signature", F.lit(b"")))
     joined = bucket_components(members.select("bucket", "node"), nodes, threshold)
     ends = outline.groupBy("node").agg(F.min("_key").alias("low"), F.max("_key").alias("high"))
     groups = ends.join(joined, "node", "left").select("node", "low", "high", F.coalesce("component", "node").alias("group"))

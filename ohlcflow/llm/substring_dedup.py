@@ -15,9 +15,8 @@ from ohlcflow.llm.texts import mixed, pieces
 
 _GRAM = 16
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
-_SPAN = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()),
-                   ("end", pa.int64()), ("bytes", pa.binary())])
-_SPAN_SQL = "part long, block long, doc long, start long, end long, bytes binary"
+_SPAN = pa.schema([("part", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("bytes", pa.binary())])
+_SPAN_SQL = "part long, doc long, start long, end long, bytes binary"
 
 
 def _anchors(piece: pa.RecordBatch, length: int):
@@ -48,7 +47,8 @@ def _anchors(piece: pa.RecordBatch, length: int):
         return joined, first, *(np.zeros(0, x) for x in (np.uint64, np.int64, np.int64))
     values = hashes[windows]
     new = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]) | (np.diff(windows) > 1)])
-    return joined, first, values[new], windows[new], windows[np.r_[new[1:], len(windows)] - 1] + length
+    # minima are small numbers; scrambled, they spread evenly over the parts
+    return joined, first, mixed(values[new]), windows[new], windows[np.r_[new[1:], len(windows)] - 1] + length
 
 
 def _anchor_table(length: int, parts: int):
@@ -105,10 +105,11 @@ def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return docs[new], starts[new], reach[last] - turn[new] * far
 
 
-def _spans(block, docs, starts, ends) -> pa.Table:
-    docs, starts, ends = _merged(*(np.asarray(x, np.int64) for x in (docs, starts, ends)))
-    return pa.table([pa.array(docs % 1024), pa.array(np.full(len(docs), block, np.int64)), pa.array(docs), pa.array(starts),
-                     pa.array(ends), pa.nulls(len(docs), pa.binary())], schema=_SPAN)
+def _spans(parts: int, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Removed spans as rows; a document's number spreads them over the parts."""
+    docs, starts, ends = _merged(docs, starts, ends)
+    return pa.table([pa.array(docs % parts), pa.array(docs), pa.array(starts), pa.array(ends), pa.nulls(len(docs), pa.binary())],
+                    schema=_SPAN)
 
 
 def _snippet_table(length: int, parts: int):
@@ -117,56 +118,57 @@ def _snippet_table(length: int, parts: int):
         if not len(docs) or not len(shared):
             return _SPAN.empty_table()
         wanted = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in shared.column("hashes").to_pylist()]))
-        block = docs.column("block")[0].as_py()
-        owners: dict[bytes, int] = {}
-        gone, open_ones = [], []
-        for piece in pieces(docs.sort_by("doc").to_batches(), limit=1 << 19):
+        found, snippets = [], []
+        for piece in pieces(docs.to_batches(), limit=1 << 19):
             ids = piece.column("doc").to_numpy(zero_copy_only=False)
             joined, first, hashes, starts, ends = _anchors(piece, length)
             hit = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
             row = np.searchsorted(first, starts[hit], side="right") - 1
-            for part, doc, base, a, b in zip(_part(hashes[hit], parts).tolist(), ids[row].tolist(), first[row].tolist(),
-                                             starts[hit].tolist(), ends[hit].tolist()):
-                snippet = joined[a:b]
-                if owners.setdefault(snippet, doc) == doc:
-                    open_ones.append((part, block, doc, a - base, b - base, snippet))
-                else:
-                    gone.append((doc, a - base, b - base))
-        found = [pa.table([pa.array(x, f.type) for x, f in zip(zip(*open_ones), _SPAN)], schema=_SPAN)] if open_ones else []
-        return pa.concat_tables([*found, *([_spans(block, *zip(*gone))] if gone else [])] or [_SPAN.empty_table()])
+            found.append((_part(hashes[hit], parts), ids[row], starts[hit] - first[row], ends[hit] - first[row]))
+            snippets.append(pa.array([joined[a:b] for a, b in zip(starts[hit].tolist(), ends[hit].tolist())], pa.binary()))
+        part, doc, start, end = (np.concatenate(x) for x in zip(*found))
+        snippet = pa.concat_arrays(snippets)
+        code, owners = _owners(snippet, doc)
+        first_one = doc == owners[code]
+        kept = pa.table([pa.array(x[first_one]) for x in (part, doc, start, end)] + [snippet.filter(pa.array(first_one))], schema=_SPAN)
+        return pa.concat_tables([kept, _spans(parts, *(x[~first_one] for x in (doc, start, end)))])
     return run
 
 
-def _sorted_table(length: int):
+def _owners(snippets: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which text each snippet is, and the smallest document that has that text."""
+    code = snippets.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    owners = np.full(int(code.max(initial=-1)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(owners, code, docs)
+    return code, owners
+
+
+def _sorted_table(length: int, parts: int):
     """Sort the suffixes of a part's snippets and turn repeats of smaller documents into removed spans."""
     def run(table: pa.Table) -> pa.Table:
         settled = table.filter(pc.is_null(table.column("bytes")))
         rest = table.filter(pc.is_valid(table.column("bytes")))
         if not len(rest):
             return settled
-        coded = rest.column("bytes").combine_chunks().dictionary_encode()
-        coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
-        code = coded.indices.to_numpy(zero_copy_only=False)
-        block, doc, start, end = (rest.column(x).to_numpy() for x in ("block", "doc", "start", "end"))
-        owners = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(owners, code, doc)
-        least, first = smallest_owners(coded.dictionary.to_pylist(), owners, length)
-        spans = [(block[k], doc[k], start[k], end[k]) for k in np.flatnonzero(doc > owners[code])]
+        snippets = pa.concat_arrays(rest.column("bytes").chunks)
+        doc, start, end = (rest.column(x).to_numpy() for x in ("doc", "start", "end"))
+        code, owners = _owners(snippets, doc)
+        least, first = smallest_owners(snippets.dictionary_encode().dictionary.to_pylist(), owners, length)
+        whole = doc > owners[code]
         # the smallest document of a snippet loses the windows that a smaller one has elsewhere
         earlier = np.flatnonzero(least < np.repeat(owners, np.diff(first)))
-        cuts = np.flatnonzero(np.r_[True, np.diff(earlier) > 1]) if len(earlier) else earlier
-        low, high = earlier[cuts], earlier[np.r_[cuts[1:], len(earlier)] - 1] + length if len(earlier) else earlier
+        new = np.flatnonzero(np.r_[True, np.diff(earlier) > 1][: len(earlier)])
+        low, high = earlier[new], earlier[np.r_[new[1:], len(earlier)][: len(new)] - 1] + length
         text = np.searchsorted(first, low, side="right") - 1
-        own = np.flatnonzero(doc == owners[code])
+        own = np.flatnonzero(~whole)
         own = own[np.argsort(code[own], kind="stable")]
-        for t, a, b in zip(text, low - first[text], high - first[text]):
-            for k in own[np.searchsorted(code[own], t): np.searchsorted(code[own], t, side="right")]:
-                spans.append((block[k], doc[k], start[k] + a, start[k] + b))
-        found = pa.table({n: pa.array(x, pa.int64()) for n, x in zip(("block", "doc", "start", "end"), zip(*spans))}) if spans else None
-        if found is None:
-            return settled
-        found = found.append_column("part", found.column("doc")).append_column("bytes", pa.nulls(len(found), pa.binary()))
-        return pa.concat_tables([settled, found.select(_SPAN.names)])
+        at = np.searchsorted(code[own], text)
+        many = np.searchsorted(code[own], text, side="right") - at
+        row = own[np.arange(many.sum()) + np.repeat(at - np.cumsum(many) + many, many)]
+        begin = start[row] - np.repeat(first[text], many)
+        spans = _spans(parts, np.r_[doc[whole], doc[row]], np.r_[start[whole], begin + np.repeat(low, many)],
+                       np.r_[end[whole], begin + np.repeat(high, many)])
+        return pa.concat_tables([settled, spans])
     return run
 
 
@@ -188,7 +190,7 @@ def _cut_table(docs: pa.Table, spans: pa.Table) -> pa.Table:
 
 
 def remove_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
-                               block_bytes: int = 16 << 20) -> DataFrame:
+                               block_bytes: int = 8 << 20) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that a document with a smaller key has.
 
     Returns ``key`` (an integer), n_bytes, ``kept`` (the remaining bytes, joined) and ``removed``
@@ -206,12 +208,13 @@ def remove_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str =
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
     size = rows.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks))).repartition(blocks, "block")
-    by_block = rows.groupBy("block")
-    anchors = by_block.applyInArrow(_anchor_table(length, blocks), "part long, block long, hashes binary")
+    block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block")
+    rows = rows.select("*", block).repartition(blocks, "block")
+    by_block, parts = rows.groupBy("block"), 4 * blocks
+    anchors = by_block.applyInArrow(_anchor_table(length, parts), "part long, block long, hashes binary")
     shared = anchors.groupBy("part").applyInArrow(_shared_table, "block long, hashes binary")
-    snippets = by_block.cogroup(shared.groupBy("block")).applyInArrow(_snippet_table(length, blocks), _SPAN_SQL)
-    spans = snippets.groupBy("part").applyInArrow(_sorted_table(length), _SPAN_SQL).select("block", "doc", "start", "end")
-    cut = by_block.cogroup(spans.groupBy("block")).applyInArrow(
+    snippets = by_block.cogroup(shared.groupBy("block")).applyInArrow(_snippet_table(length, parts), _SPAN_SQL)
+    spans = snippets.groupBy("part").applyInArrow(_sorted_table(length, parts), _SPAN_SQL)
+    cut = by_block.cogroup(spans.select("doc", "start", "end", block).groupBy("block")).applyInArrow(
         _cut_table, "doc long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
     return cut.withColumnRenamed("doc", key)
