@@ -11,11 +11,11 @@ exponential averages follow from the decayed sum
 
 A running sum of x * d**(-i) overflows on long series, so rows are cut into
 blocks of B rows, B chosen so that d**B < 1e-16.  Within a block, with j the
-position inside it, ``d**j * sum(x * d**(-j))`` is a running window sum; the
-previous block's last local sum is carried in with weight d**(j + 1).  Blocks
-older than that weigh below d**B, under double precision, so the result equals
-the unbounded sum to rounding.  Everything stays in JVM window operators:
-no Python worker and no per-row loop.
+position inside it, ``d**j * sum(x * d**(-j))`` is a running window sum; the last
+local sums of all earlier blocks, each weighing d**B less than the next, are
+carried in with weight d**(j + 1).  So nothing is forgotten: where recent inputs
+are all zero, as gains and losses are in a flat market, the old ones still
+decide.  Everything stays in JVM window operators, without a Python worker.
 """
 
 from __future__ import annotations
@@ -73,6 +73,10 @@ def _groups(specs: list[Ewm]) -> dict[int, list[Ewm]]:
     return out
 
 
+def _fading(weight: float):
+    return lambda total, end: total * F.lit(weight) + end
+
+
 def with_ewm(df: DataFrame, specs: list[Ewm], key: str = "symbol", order: str = "ts",
              pos: str = "_pos") -> DataFrame:
     """Add exponential averages per ``key`` in ``order``.
@@ -106,8 +110,9 @@ def with_ewm(df: DataFrame, specs: list[Ewm], key: str = "symbol", order: str =
         jc = F.col(f"_j{b}")
         for s in members:
             a, d = F.lit(s.alpha), F.lit(s.decay)
-            carry = F.last(F.when(jc == b - 1, F.col(f"_loc_{s.out}")), ignorenulls=True).over(before)
-            total = F.col(f"_loc_{s.out}") + F.coalesce(F.pow(d, jc + 1) * carry, F.lit(0.0))
+            ends = F.collect_list(F.when(jc == b - 1, F.col(f"_loc_{s.out}"))).over(before)
+            carry = F.aggregate(ends, F.lit(0.0), _fading(s.decay ** b))
+            total = F.col(f"_loc_{s.out}") + F.pow(d, jc + 1) * carry
             if s.adjust:
                 value = a * total / (F.lit(1.0) - F.pow(d, p + 1))
             else:

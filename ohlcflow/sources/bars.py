@@ -17,7 +17,7 @@ from ohlcflow.functions.columns import col, is_missing
 from ohlcflow.schema import BAR_COLUMNS, PRICE_COLUMNS
 
 # Bar time text: year:month:day hour:minute:second, each field one or more digits.
-BAR_TIME_PATTERN = r"^(\d+):(\d+):(\d+) (\d+):(\d+):(\d+)$"
+BAR_TIME_PATTERN = r"^(\d+):(\d+):(\d+) (\d+):(\d+):(\d+)\z"
 
 
 def parse_bar_time(c: str | Column) -> Column:

@@ -16,8 +16,7 @@ def data_dir(data_root):
 
 def _lstsq(X, y):
     mx, my = X.mean(0), y.mean()
-    beta = np.linalg.pinv(np.cov((X - mx).T, bias=True), rcond=1e-10, hermitian=True) @ (
-        ((X - mx) * (y - my)[:, None]).mean(0))
+    beta = np.linalg.lstsq(X - mx, y - my, rcond=None)[0]
     return beta, my - mx @ beta
 
 
