@@ -3,26 +3,21 @@
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter, defaultdict
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ohlcflow.llm.shared import shared
-from ohlcflow.llm.texts import pieces
+from ohlcflow.llm.texts import letter_runs, pieces
 
 UNDETERMINED = "und"
 LONGEST = 5
-_WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 200_000
-
-
-def letters_only(text: str | None) -> list[str]:
-    """Lower-case runs of letters of a text."""
-    return _WORD.findall((text or "").lower())
+_REMEMBERED = 500_000
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -55,27 +50,47 @@ class LanguageModel:
             if known:
                 return known
             table = self.tables.get(size, {})
-            found = [table[g] for g in grams(word, size) if g in table]
+            found = [x for x in map(table.get, grams(word, size)) if x]
             known = tuple(sum(x) / len(found) for x in zip(*found)) if found else None
         return known or self.unknown
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _SeenWords(dict):
+    """Words met so far, each with its place in the table of scores; a new word is scored when first asked for."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model, self.scores = model, array("d")
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.scores.extend(self.model.word_scores(word))
+        return place
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """Scores of words: one row for each, one column per language."""
+        places = np.fromiter(map(self.__getitem__, words.to_pylist()), np.int64, len(words))
+        return np.frombuffer(self.scores).reshape(len(self), -1)[places]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        found: dict[str, Counter] = defaultdict(Counter)
-        for lang, text in zip(piece.column("lang").to_pylist(), piece.column("text").to_pylist()):
-            found[lang].update(letters_only(text))
-        counts: Counter = Counter()
-        for lang, own in found.items():
-            for word, n in own.items():
-                counts[lang, 0, word] += n
-                for size in range(1, LONGEST + 1):
-                    for gram in grams(word, size):
-                        counts[lang, size, gram] += n
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.int32()),
-             pa.array([k[2] for k in counts], pa.string()), pa.array(counts.values(), pa.int64())],
-            names=["lang", "size", "gram", "n"])
+        langs = piece.column("lang").dictionary_encode()
+        codes, words, first = letter_runs(piece.column("text"))
+        owner = np.repeat(langs.indices.to_numpy(), np.diff(first)).astype(np.int64)
+        pairs, counts = np.unique(owner * len(words) + codes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(pairs // max(1, len(words)))),
+                                          words.take(pa.array(pairs % max(1, len(words)))), pa.array(counts)], names=["lang", "word", "n"])
+
+
+def _sized_grams(word: Column) -> Column:
+    """A word with size 0, and its n-grams of each length, as ``grams`` makes them."""
+    marked = F.concat(F.lit("<"), word, F.lit(">"))
+    parts = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1))),
+                         lambda k, size=size: F.struct(F.lit(size).alias("size"), F.substr(marked, k, F.lit(size)).alias("gram")))
+             for size in range(1, LONGEST + 1)]
+    whole = F.array(F.struct(F.lit(0).alias("size"), word.alias("gram")))
+    return F.concat(whole, *(F.filter(part, lambda g: F.length(g["gram"]) == g["size"]) for part in parts))
 
 
 def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -89,7 +104,9 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     share = min(1.0, most_docs / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("key", F.lit("languages")), F.lit(1_000_000)) < round(share * 1_000_000))
-    counts = (sample.select("lang", "text").mapInArrow(_count_grams, "lang string, size int, gram string, n long")
+    words = (sample.select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
+             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    counts = (words.select("lang", F.inline(_sized_grams(F.col("word"))), "n")
               .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram"))
     kept = counts.withColumn("rank", rank).where(F.col("rank") <= most_grams)
@@ -107,25 +124,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = learned()
-        seen: dict[str, tuple[float, ...]] = {}
+        seen = _SeenWords(known)
         for piece in pieces(batches):
-            names, scores = [], []
-            for own in piece.column("text").to_pylist():
-                found = Counter(letters_only(own))
-                if not known.languages or not any(map(str.isalpha, "".join(found))):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                for word in [w for w in found if w not in seen]:
-                    seen[word] = known.word_scores(word)
-                totals = [math.sumprod(found.values(), x) for x in zip(*map(seen.get, found))]
-                best = max(totals)
-                names.append(known.languages[totals.index(best)])
-                scores.append(1 / sum(math.exp(x - best) for x in totals))
-                if len(seen) > _REMEMBERED:
-                    seen.clear()
-            yield pa.RecordBatch.from_arrays([piece.column("_key"), pa.array(names, pa.string()),
-                                              pa.array(scores, pa.float64())], names=["_key", "lang_pred", "score"])
+            codes, words, first = letter_runs(piece.column("text"))
+            names, scores = np.full(piece.num_rows, UNDETERMINED, object), np.zeros(piece.num_rows)
+            written = np.flatnonzero(np.diff(first)) if known.languages else []
+            if len(written):
+                totals = np.add.reduceat(seen.of(words)[codes], first[written], axis=0)
+                names[written] = np.array(known.languages, object)[totals.argmax(axis=1)]
+                scores[written] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([piece.column("_key"), pa.array(names, pa.string()), pa.array(scores)],
+                                             names=["_key", "lang_pred", "score"])
+            if len(seen) > _REMEMBERED:
+                seen = _SeenWords(known)
 
     kind = docs.schema[key].dataType.simpleString()
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).mapInArrow(

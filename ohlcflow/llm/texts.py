@@ -36,7 +36,15 @@ def words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
     The last array has one entry more than there are texts; null texts have no words.
     """
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    return _coded(pc.ascii_split_whitespace(pc.fill_null(texts, "")))
+
+
+def letter_runs(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Lower-case runs of letters of every text, in the form that ``words`` has."""
+    return _coded(pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL]+"))
+
+
+def _coded(lists: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     flat = lists.flatten()
     full = pc.greater(pc.binary_length(flat), 0)
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
