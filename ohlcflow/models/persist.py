@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ohlcflow.sources.store import read_manifest, write_manifest
 
@@ -24,9 +26,17 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     return PipelineModel.load(path), read_manifest(spark, path + "_manifest")
 
 
-def try_load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict] | None:
-    """The saved model and manifest, or None when nothing complete is stored there."""
+def newest_model(spark: SparkSession, pattern: str) -> str | None:
+    """Folder of the model saved last among those a path pattern names, or None if there is none.
+
+    A manifest is written after its model, so a model without one was never completed.  Only
+    missing files count as "none": any other failure to read is raised.
+    """
     try:
-        return load_model(spark, path)
-    except Exception:
+        manifests = spark.read.text(pattern + "_manifest").select("_metadata.file_path", "_metadata.file_modification_time")
+        last = manifests.orderBy(F.desc("file_modification_time"), "file_path").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return last["file_path"].rsplit("/", 1)[0].removesuffix("_manifest") if last else None

@@ -12,9 +12,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -390,14 +391,31 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     """Cross-validated grid over random-forest direction classifiers; refit and save the best.
 
     Candidates that map to the same Spark forest (a leaf cap met through
-    depth) are fitted once and reported once.  Fits of all candidates and
-    folds run concurrently.
+    depth) are fitted once and reported once.  Trees of a forest are grown
+    independently, so candidates that differ only in the number of trees are
+    scored as the first trees of one forest.  Fits of all folds run concurrently.
     """
     rows = _remember(spark, data_dir, "forest_grid_search", lambda: _forest_search(spark, data_dir, folds))
     return spark.createDataFrame(rows, "trees int, max_depth int, features_per_split string, max_leaves int, "
                                        "cv_accuracy double, chosen boolean, test_accuracy double")
 
 
+def first_trees(forest: RandomForestClassificationModel, trees: int) -> RandomForestClassificationModel:
+    """The forest made of a fitted forest's first ``trees`` trees (features in column ``features``)."""
+    whole, gateway = forest._java_obj, SparkContext.getOrCreate()._gateway
+    models = gateway.jvm.org.apache.spark.ml.classification
+    kept = gateway.new_array(models.DecisionTreeClassificationModel, trees)
+    for i, tree in enumerate(list(whole.trees())[:trees]):
+        kept[i] = tree
+    return RandomForestClassificationModel(models.RandomForestClassificationModel(
+        f"{whole.uid()}_{trees}", kept, whole.numFeatures(), whole.numClasses()))
+
+
+def _accuracy(model, rows: DataFrame) -> float:
+    return float(model.transform(rows).agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
+
+
 def _forest_search(spark: SparkSession, data_dir: str, folds: int) -> list:
     """Rows of the forest search: one per distinct candidate."""
     from ohlcflow.models.persist import save_model
@@ -417,14 +435,15 @@ def _forest_search(spark: SparkSession, data_dir: str, folds: int) -> list:
         return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=t,
                                       maxDepth=forest_depth(d, leaves), featureSubsetStrategy=f, seed=SEED)
 
-    scores, _ = cross_validate(train, cands, make, folds)
+    most = max(FOREST_GRID["trees"])
+    _, forests = cross_validate(train, [c for c in cands if c[0] == most], make, folds)
+    scores = {(t, *rest): sum(_accuracy(first_trees(forests[most, *rest][f], t), train.where(F.col("fold") == f))
+                              for f in range(folds)) / folds for t, *rest in cands}
     best = max(cands, key=lambda c: (scores[c], -cands.index(c)))
     model = make(*best).fit(train)
     save_model(spark, PipelineModel([model]), output_dir(spark, data_dir, "models", "forest_search"),
                {"features": CLF_FEATURES, "candidate": list(best)}, overwrite=True)
-    test = data.where(F.col("split") == "test")
-    acc = float(model.transform(test).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
+    acc = _accuracy(model, data.where(F.col("split") == "test"))
     train.unpersist()
     return [(t, d, f, leaves, float(scores[(t, d, f, leaves)]), (t, d, f, leaves) == best,
              acc if (t, d, f, leaves) == best else None) for t, d, f, leaves in cands]

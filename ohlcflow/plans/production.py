@@ -4,8 +4,9 @@ Both models train on causal features (no look-ahead) labelled with the next
 bar, and are saved as PipelineModels holding their own scaler, so scoring
 applies exactly the transformation used in training.  A manifest next to each
 model records its feature list in order, the label and that the features are
-causal.  Scoring jobs load the saved models; when none is stored for the
-input folder yet, they run the training job first.
+causal.  Scoring jobs load the models saved last for the input folder, by
+this application or an earlier one with the same work folder; when none is
+stored yet, they run the training job first.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.columns import direction_label, right_sized
-from ohlcflow.models.persist import load_model, save_model, try_load_model
+from ohlcflow.models.persist import load_model, newest_model, save_model
 from ohlcflow.models.stages import PlattCalibrationModel, PopulationScaler
 from ohlcflow.models.svc import SupportVectorClassifier
 from ohlcflow.operators import splits
 from ohlcflow.operators.metrics import classification_report
+from ohlcflow.operators.profile import equal_width_histogram
 from ohlcflow.plans.features import labelled_causal_rows
 from ohlcflow.schema import CLF_FEATURES, REG_FEATURES
-from ohlcflow.session import output_dir
+from ohlcflow.session import output_dir, output_pattern
 from ohlcflow.sources.store import materialize
 
 KEY = ["symbol", "ts"]
@@ -228,16 +230,16 @@ def production_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel
     concurrently: each job's small per-iteration stages leave cores idle that
     the other can use.
     """
-    paths = {PRICE: model_path(spark, data_dir, PRICE), DIRECTION: model_path(spark, data_dir, DIRECTION)}
-    found = {name: try_load_model(spark, path) for name, path in paths.items()}
     trainers = {PRICE: train_price_model, DIRECTION: train_direction_model}
-    missing = [name for name, m in found.items() if m is None]
+
+    def saved(name: str) -> str | None:
+        return newest_model(spark, output_pattern(spark, data_dir, "models", name))
+
+    missing = [name for name in trainers if not saved(name)]
     if missing:
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             list(pool.map(lambda name: trainers[name](spark, data_dir).count(), missing))
-        for name in missing:
-            found[name] = load_model(spark, paths[name])
-    return found[PRICE][0], found[DIRECTION][0]
+    return load_model(spark, saved(PRICE))[0], load_model(spark, saved(DIRECTION))[0]
 
 
 def score(features: DataFrame, price: PipelineModel, direction: PipelineModel, keep: list[str]) -> DataFrame:
@@ -283,6 +285,12 @@ def price_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return price.transform(test).select(*KEY, "target_close", "predicted_close")
 
 
+def price_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty-bin histogram per symbol of the price model's errors on its held-out rows."""
+    return equal_width_histogram(price_test_predictions(spark, data_dir).select(
+        "symbol", (F.col("target_close") - F.col("predicted_close")).alias("residual")), "residual", 50)
+
+
 def prediction_slice(spark: SparkSession, data_dir: str, start: int = 20, stop: int = 70) -> DataFrame:
     """Held-out price predictions at positions start..stop-1 in (ts, symbol) order, for plotting.
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from math import isnan
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.operators import metrics, profile
+from ohlcflow.operators.features import with_volatility_regime
 from ohlcflow.plans.bars import CLEAN_BARS_SQL, load_bars
 from ohlcflow.plans.features import STANDARD_FEATURES_SQL, feature_rows
+from ohlcflow.schema import FEATURE_TABLE_COLUMNS
 
 
 # The nine price, volume and basic feature columns of the correlation matrix.
@@ -56,6 +62,20 @@ def correlation_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.correlation_matrix(feature_rows(spark, data_dir), MATRIX_COLUMNS)
 
 
+def full_correlation_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of every numeric column of the feature table, with next range and its regime.
+
+    Rows with a value in every column count; a constant column has null correlations.
+    """
+    regimes = with_volatility_regime(load_bars(spark, data_dir)).select("symbol", "ts", "vol_1h_next", "vol_regime")
+    columns = [c for c in FEATURE_TABLE_COLUMNS if c not in ("symbol", "ts")] + ["vol_1h_next", "vol_regime"]
+    rows = feature_rows(spark, data_dir).join(regimes, ["symbol", "ts"]).select(columns)
+    values = VectorAssembler(inputCols=columns, outputCol="values", handleInvalid="skip").transform(rows).select("values")
+    matrix = Correlation.corr(values, "values").first()[0].toArray()
+    return spark.createDataFrame([(x, y, None if isnan(r) else float(r)) for x, line in zip(columns, matrix)
+                                  for y, r in zip(columns, line)], "x string, y string, corr double")
+
+
 def target_correlation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of 27 features with next close and next direction."""
     return profile.target_correlations(feature_rows(spark, data_dir), SCREENED_FEATURES,

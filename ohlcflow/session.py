@@ -96,3 +96,8 @@ def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     left alone.
     """
     return "/".join([work_dir(spark), "ohlcflow", run_id(spark), dataset_tag(data_dir), *parts])
+
+
+def output_pattern(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Path pattern of what ``output_dir`` names, in this run and all earlier ones."""
+    return "/".join([work_dir(spark), "ohlcflow", "*", dataset_tag(data_dir), *parts])

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -119,3 +120,26 @@ def test_exact_neighbours_match_brute_force(spark):
         exp = sorted(range(len(tr)), key=lambda j: (d[j], keys[j]))[:7]
         got = nb[(nb.symbol == s) & (nb.ts == t)].sort_values("rank")
         assert list(zip(got.n_symbol, got.n_ts)) == [keys[j] for j in exp]
+
+
+def test_first_trees_vote_as_a_forest_of_their_own(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+    from ohlcflow.plans.experiments import first_trees
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(
+        [(float(i % 7), float(i % 5), float(i % 7 + i % 5 > 5)) for i in range(60)], "a double, b double, label double"))
+    forest = RandomForestClassifier(numTrees=6, maxDepth=3, seed=1).fit(rows)
+    votes = [r["rawPrediction"].toArray() for r in first_trees(forest, 2).transform(rows).collect()]
+    trees = [[t.predictRaw(r["features"]).toArray() for r in rows.collect()] for t in forest.trees[:2]]
+    assert all(abs(v - a / a.sum() - b / b.sum()).max() < 1e-12 for v, a, b in zip(votes, *trees))
+
+
+def test_the_newest_complete_model_of_any_run_is_found(spark, tmp_path):
+    from ohlcflow.models.persist import load_model, newest_model, save_model
+    pattern = f"{tmp_path}/*/price"
+    assert newest_model(spark, pattern) is None
+    assembler = PipelineModel([VectorAssembler(inputCols=["a"], outputCol="x")])
+    for run in ("run-b", "run-a"):
+        save_model(spark, assembler, f"{tmp_path}/{run}/price", {"run": run})
+        time.sleep(1.1)
+    assembler.write().save(f"{tmp_path}/run-c/price")
+    assert load_model(spark, newest_model(spark, pattern))[1] == {"run": "run-a"}
