@@ -9,20 +9,26 @@ from ohlcflow.session import work_dir
 
 _MARKS = r"^[ \t]*(?:>[ \t]?)+"
 _INTRODUCTION = r"^.{0,200}(?:wrote|writes|schrieb|escribió|a écrit)[ \t]*:[ \t]*$"
+_UNEVEN_BLANKS = r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]"
 
 
 def quoted_lines(text: Column) -> Column:
     """Every line of a message as (level, line): how many quote marks it had, and what follows them."""
-    def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, _MARKS, 0)
-        return F.struct((F.length(marks) - F.length(F.replace(marks, F.lit(">")))).alias("level"),
-                        F.substr(line, F.length(marks) + 1).alias("line"))
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
+    marked = F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: F.struct(
+        line.alias("whole"), F.when(F.contains(line, F.lit(">")), F.regexp_extract(line, _MARKS, 0)).otherwise("").alias("marks")))
+    return F.transform(marked, lambda l: F.struct(
+        (F.length(l["marks"]) - F.length(F.replace(l["marks"], F.lit(">")))).alias("level"),
+        F.substr(l["whole"], F.length(l["marks"]) + 1).alias("line")))
 
 
-def normalised(line: Column) -> Column:
-    """A line as quotations keep it: lower case, single spaces, none at the ends."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+def normalised(text: Column) -> Column:
+    """A text as quotations keep it: lower case, single blanks."""
+    return F.regexp_replace(F.lower(text), _UNEVEN_BLANKS, " ")
+
+
+def _introduces(line: Column) -> Column:
+    """Whether a lower-case line announces a quotation, as in "they wrote:"."""
+    return F.contains(line, F.lit(":")) & F.rlike(line, F.lit(_INTRODUCTION))
 
 
 def link_quotations(messages: DataFrame, key: str = "message_id", scope: str = "channel", order: str = "sent",
@@ -40,45 +46,48 @@ def link_quotations(messages: DataFrame, key: str = "message_id", scope: str = "
     quotes (level and message, by level), ranged by conversation, depth and ``order``.
 
     A null text is empty.  Rows with a null key, scope or order keep their text but are linked
-    with nothing.  ``key`` has to be unique; exact repeats of a row count once.
+    with nothing.  Rows that repeat a key are all returned and have their links in common; where
+    such rows quote in a circle, those that lead into it begin conversations of their own.
     """
     work_dir(messages.sparkSession)
-    rows = messages.select(F.col(key).alias("id"), F.col(scope).alias("scope"), F.col(order).alias("at"),
-                           quoted_lines(F.col(text)).alias("lines")).distinct().checkpoint()
+    rows = messages.select(F.col(key).alias("id"), F.col(scope).alias("scope"), F.col(order).alias("at"), F.col(text).alias("text"))
     place = F.struct("at", "id")
-    lines = (rows.where("id is not null and at is not null").select("id", "scope", "at", F.explode("lines").alias("l"))
-             .select("id", "scope", "at", "l.level", normalised(F.col("l.line")).alias("line"))
-             .where((F.length("line") > 0) & ~F.rlike("line", F.lit(_INTRODUCTION)))
-             .select("id", "scope", "at", "level", F.xxhash64("line").alias("hash"), F.crc32("line").alias("check")))
+    # texts stay where they are: only hashes of lines are dealt out to find the quoted messages
+    lines = (rows.where("id is not null and scope is not null and at is not null")
+             .select("id", "scope", "at", F.explode(quoted_lines(normalised(F.col("text")))).alias("l"))
+             .select("id", "scope", "at", "l.level", F.trim("l.line").alias("line"))
+             .where((F.length("line") > 0) & ~_introduces(F.col("line")))
+             .select("id", "at", "level", F.xxhash64("scope", "line").alias("hash"), F.crc32("line").alias("check")).checkpoint())
     # one row for each line of a scope, however many messages have it
-    originals = lines.where("level = 0").groupBy("scope", "hash", "check").agg(F.min(place).alias("first"))
-    found = (lines.where("level > 0").join(originals, ["scope", "hash", "check"]).where(F.col("first") < place)
+    originals = lines.where("level = 0").groupBy("hash", "check").agg(F.min(place).alias("first"))
+    found = (lines.where("level > 0").join(originals, ["hash", "check"]).where((F.col("first") < place) & (F.col("first.id") != F.col("id")))
              .groupBy("id", "level", "first").agg(F.count("*").alias("n"))
              .groupBy("id", "level").agg(F.max(F.struct("n", "first")).alias("best"))
              .select("id", "level", F.col("best.first.id").alias("original")))
     quotes = found.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("level", F.col("original").alias("message")))).alias("quotes"))
-    linked = (rows.join(quotes, "id", "left")
-              .withColumn("parent_id", F.try_element_at(F.filter("quotes", lambda q: q["level"] == 1), F.lit(1))["message"])
-              .checkpoint())
-    own = F.filter("lines", lambda l: (l["level"] == 0) & ~F.rlike(F.lower(l["line"]), F.lit(_INTRODUCTION)))
-    whole = linked.select("id", "scope", "at", F.trim(F.array_join(F.transform(own, lambda l: l["line"]), "\n"), F.lit("\n")).alias("own_text"),
-                          "parent_id", F.coalesce("quotes", F.array().cast(quotes.schema["quotes"].dataType)).alias("quotes"))
-    chains = _roots(linked.where("id is not null").select("id", "parent_id"))
-    return (whole.join(chains, "id", "left")
+    linked = quotes.withColumn("parent_id", F.get(F.filter("quotes", lambda q: q["level"] == 1), F.lit(0))["message"]).checkpoint()
+    links = linked.join(_roots(linked.where("parent_id is not null").select("id", "parent_id")), "id", "left")
+    own = F.filter(quoted_lines(F.col("text")), lambda l: (l["level"] == 0) & ~_introduces(F.lower(l["line"])))
+    own_text = F.trim(F.array_join(F.transform(own, lambda l: l["line"]), "\n"), F.lit("\n"))
+    return (rows.select("id", "scope", "at", own_text.alias("own_text")).join(links, "id", "left")
             .select(F.col("id").alias(key), F.col("scope").alias(scope), F.col("at").alias(order), "own_text", "parent_id",
-                    F.coalesce("root", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "quotes")
+                    F.coalesce("root", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+                    F.coalesce("quotes", F.array().cast(linked.schema["quotes"].dataType)).alias("quotes"))
             .orderBy("conversation_id", "depth", order, key))
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """First message and depth of every message, by doubling the distance each looks back."""
-    chains = parents.select("id", F.coalesce("parent_id", "id").alias("root"), F.col("parent_id").isNotNull().cast("int").alias("depth"))
-    moved = True
-    while moved:
-        back = chains.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")).where("more > 0")
+    """First message and depth of every reply, by doubling the distance each looks back.
+
+    The longest chain has as many links as there are replies, which bounds the number of doublings;
+    a reply that still moves after them leads into a circle and is left out.
+    """
+    chains = parents.select("id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")).checkpoint()
+    for _ in range(chains.count().bit_length() + 1):
+        back = chains.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
         chains = (chains.join(back, "root", "left")
                   .select("id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                           F.col("next").isNotNull().alias("moved")).checkpoint())
-        moved = bool(chains.where("moved").limit(1).count())
-        chains = chains.drop("moved")
-    return chains
+        if chains.where("moved").isEmpty():
+            break
+    return chains.where("not moved").drop("moved")
