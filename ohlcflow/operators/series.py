@@ -54,6 +54,8 @@ def count_at_or_before(bars: DataFrame, requests: DataFrame, at: str, key: str =
                        order: str = "ts", out: str = "n_before") -> DataFrame:
     """For every request row, the number of its symbol's bars with time <= ``at``.
 
+    Requests for the same symbol and time share one count.
+
     ``n_before`` is also the position just after the newest such bar, so the
     bars at or before ``at`` are exactly positions 0 .. n_before - 1.  Built as
 
@@ -76,18 +78,17 @@ def count_at_or_before(bars: DataFrame, requests: DataFrame, at: str, key: str =
             F.lit(0))).alias("_before"))
     bounds = span.select(key, F.col("_h0").alias("_lo"), (F.col("_h1") + _hour()).alias("_hi"))
     req_hour = hour_floor(at)
-    r = requests.withColumn("_rid", F.monotonically_increasing_id()) \
-        .join(bounds, key, "left") \
+    r = requests.join(bounds, key, "left") \
         .withColumn("_rh", F.least(F.greatest(req_hour, F.col("_lo")), F.col("_hi")))
     d = dense.select(F.col(key).alias("_dk"), "_h", "_before")
     r = r.join(d, (F.col(key) == F.col("_dk")) & (F.col("_rh") == F.col("_h")), "left").drop("_dk", "_h")
     in_hour = bars.select(F.col(key).alias("_k"), hour.alias("_bh"), F.col(order).alias("_bt"))
-    same = r.select("_rid", key, "_rh", at).join(
+    same = r.select(key, "_rh", at).distinct().join(
         in_hour, (F.col(key) == F.col("_k")) & (F.col("_rh") == F.col("_bh")) & (F.col("_bt") <= F.col(at)),
-        "inner").groupBy("_rid").agg(F.count(F.lit(1)).alias("_same"))
-    return (r.join(same, "_rid", "left")
+        "inner").groupBy(key, at).agg(F.count(F.lit(1)).alias("_same"))
+    return (r.join(same, [key, at], "left")
             .withColumn(out, (F.coalesce("_before", F.lit(0)) + F.coalesce("_same", F.lit(0))).cast("int"))
-            .drop("_rid", "_lo", "_hi", "_rh", "_before", "_same"))
+            .drop("_lo", "_hi", "_rh", "_before", "_same"))
 
 
 def slices_ending_at(bars_pos: DataFrame, anchors: DataFrame, n: int, key: str = "symbol",

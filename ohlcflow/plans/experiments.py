@@ -175,7 +175,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -
         cent = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                                *[F.avg(c).alias(c) for c in zc])
         sq = None
-        j = assigned.join(cent.select("cluster", *[F.col(c).alias(f"_c_{c}") for c in zc]), "cluster")
+        # at most k rows, so every task gets all centres
+        j = assigned.join(F.broadcast(cent.select("cluster", *[F.col(c).alias(f"_c_{c}") for c in zc])), "cluster")
         for c in zc:
             d = (F.col(c) - F.col(f"_c_{c}")) * (F.col(c) - F.col(f"_c_{c}"))
             sq = d if sq is None else sq + d
