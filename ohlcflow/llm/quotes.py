@@ -57,7 +57,7 @@ def link_quotations(messages: DataFrame, key: str = "message_id", scope: str = "
              .select("id", "scope", "at", F.explode(quoted_lines(normalised(F.col("text")))).alias("l"))
              .select("id", "scope", "at", "l.level", F.trim("l.line").alias("line"))
              .where((F.length("line") > 0) & ~_introduces(F.col("line")))
-             .select("id", "at", "level", F.xxhash64("scope", "line").alias("hash"), F.crc32("line").alias("check")).checkpoint())
+             .select("id", "at", "level", F.xxhash64("scope", "line").alias("hash"), F.crc32("line").alias("check")))
     # one row for each line of a scope, however many messages have it
     originals = lines.where("level = 0").groupBy("hash", "check").agg(F.min(place).alias("first"))
     found = (lines.where("level > 0").join(originals, ["hash", "check"]).where((F.col("first") < place) & (F.col("first.id") != F.col("id")))
@@ -79,15 +79,20 @@ def link_quotations(messages: DataFrame, key: str = "message_id", scope: str = "
 def _roots(parents: DataFrame) -> DataFrame:
     """First message and depth of every reply, by doubling the distance each looks back.
 
-    The longest chain has as many links as there are replies, which bounds the number of doublings;
-    a reply that still moves after them leads into a circle and is left out.
+    Replies that have reached their first message are not joined again.  The longest chain has as
+    many links as there are replies, which bounds the number of doublings; a reply that still moves
+    after them leads into a circle and is left out.
     """
-    chains = parents.select("id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")).checkpoint()
-    for _ in range(chains.count().bit_length() + 1):
-        back = chains.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        chains = (chains.join(back, "root", "left")
-                  .select("id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                          F.col("next").isNotNull().alias("moved")).checkpoint())
-        if chains.where("moved").isEmpty():
+    moving = parents.select("id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")).checkpoint()
+    settled = moving.where("false")
+    for _ in range(moving.count().bit_length() + 1):
+        known = settled.withColumn("open", F.lit(False)).union(moving.withColumn("open", F.lit(True)))
+        back = known.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), "open")
+        step = (moving.join(back, "root", "left")
+                .select("id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                        F.coalesce("open", F.lit(False)).alias("open")).checkpoint())
+        settled = settled.union(step.where("not open").drop("open"))
+        moving = step.where("open").drop("open")
+        if moving.isEmpty():
             break
-    return chains.where("not moved").drop("moved")
+    return settled

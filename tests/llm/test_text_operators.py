@@ -149,6 +149,17 @@ def test_quotations_rebuild_a_conversation(spark):
     assert [(q.level, q.message) for q in got[3].quotes] == [(1, 2), (2, 1)]
 
 
+def test_repeated_keys_that_quote_in_a_circle(spark):
+    # made-up messages: 1 was sent twice, and its second text answers 2, which answers the first
+    rows = [(1, "a", 1, "First words"), (2, "a", 2, "> First words\nSecond words"), (1, "a", 3, "> Second words\nThird words"),
+            (3, "a", 4, "> Third words\nEnd"), (4, "a", 5, "Apart"), (4, "a", 5, "Apart")]
+    got = link_quotations(spark.createDataFrame(rows, "message_id long, channel string, sent long, text string")).collect()
+    assert sorted((r.message_id, r.parent_id or 0, r.conversation_id, r.depth) for r in got) == [
+        (1, 2, 1, 0), (1, 2, 1, 0), (2, 1, 2, 0), (3, 1, 3, 0), (4, 0, 4, 0), (4, 0, 4, 0)]
+    nothing = spark.createDataFrame([], "message_id long, channel string, sent long, text string")
+    assert link_quotations(nothing).count() == 0
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("doc_id < 3000")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
