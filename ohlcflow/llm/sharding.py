@@ -40,12 +40,16 @@ def shard_of(key: Column, shards: int) -> Column:
     return jumped(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", keep: list[str] | None = None,
+                  position: str | None = None) -> DataFrame:
     """Give every row its ``shard`` and its ``slot``, gapless from 0, within the shard.
 
-    Rows with equal keys, null included, share a shard and take neighbouring slots.  ``keep``
-    names the columns to carry along (all by default).  An empty table stays empty.
+    Rows with equal keys, null included, share a shard and take neighbouring slots.  With
+    ``position``, a column of numbers from 0 to 1, the slots of a shard follow it instead, so that
+    reading a shard from its first slot keeps a planned order.  ``keep`` names the columns to carry
+    along (all by default).  An empty table stays empty.
     """
-    rows = docs.select(*dict.fromkeys([key, *(docs.columns if keep is None else keep)]))
+    ordered = [] if position is None else [position]
+    rows = docs.select(*dict.fromkeys([key, *ordered, *(docs.columns if keep is None else keep)]))
     rows = rows.drop("shard", "slot").withColumn("shard", shard_of(F.col(key), shards))
-    return running_totals(rows, "shard", key, F.lit(1), "slot").withColumn("slot", F.col("slot").cast("long"))
+    return running_totals(rows, "shard", key, F.lit(1), "slot", position=position).withColumn("slot", F.col("slot").cast("long"))

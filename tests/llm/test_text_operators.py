@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ohlcflow.llm.curriculum import plan_mix
 from ohlcflow.llm.components import connected_components
 from ohlcflow.llm.decontamination import find_passages, split_words
@@ -122,6 +123,18 @@ def test_shards_only_gain_from_growth(docs):
     assert assign_shards(docs.limit(0), 4).count() == 0
 
 
+def test_shards_keep_the_training_order(spark):
+    rows = [(k, _prose(random.Random(k), 20), "abc"[k % 3]) for k in range(300)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").checkpoint()
+    placed = corpus_pipeline.shard_documents(spark, mixed, "").toPandas()
+    due = mixed.toPandas().sort_values("position")
+    assert len(placed) == len(due) and due.doc_id.duplicated().any()
+    for _, own in placed.groupby("shard"):
+        own = own.sort_values("slot")
+        assert own.slot.tolist() == list(range(len(own)))
+        assert own.doc_id.tolist() == due.doc_id[due.doc_id.isin(own.doc_id)].tolist()
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, "abc"[k % 3] if k % 10 else None, 10 + k % 17) for k in range(600)] + [(900, "tiny", 5), (901, "a", None)]
     plan = plan_mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
