@@ -20,13 +20,14 @@ def slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITS))
 
 
-def key_filter(keys: DataFrame, key: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+def key_filter(keys: DataFrame, key: str, hashed: bool = False) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     """Keep the rows of a batch whose ``slot`` one of the keys has.
 
+    The slot of keys that are 64-bit hashes already (``hashed``) is their remainder by ``BITS``.
     The filter takes 8 MB whatever the number of keys.  It never drops a row whose key is wanted;
     of the others it lets more pass the more keys there are, so the exact join has to follow.
     """
-    place = slot(F.col(key)) + 1
+    place = (F.pmod(F.col(key), F.lit(BITS)) if hashed else slot(F.col(key))) + 1
     rows = (keys.select(F.bitmap_bucket_number(place).alias("number"), F.bitmap_bit_position(place).alias("bit"))
             .groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bits")))
     bitmap = np.zeros((BITS // _BITMAP, _BITMAP // 8), np.uint8)

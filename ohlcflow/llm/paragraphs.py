@@ -1,4 +1,4 @@
-"""Repeated passages across documents: MinHash banding over content-defined paragraphs."""
+"""Repeated passages across documents: MinHash banding over content-defined paragraphs, and exact runs of words."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ohlcflow.llm.key_filter import key_filter, slot
+from ohlcflow.llm.key_filter import BITS, key_filter, slot
 from ohlcflow.llm.links import bucket_components
 from ohlcflow.llm.texts import mixed, pieces, shingles
 from ohlcflow.session import work_dir
@@ -19,6 +19,7 @@ from ohlcflow.session import work_dir
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?]*\s*")
 BANDS = 3
 _SHINGLE = 5
+_REACH = 21  # of so many runs of words in a row, one is looked up in other documents
 _SEEDS = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -44,10 +45,21 @@ def paragraphs(text: str | None) -> list[tuple[int, int]]:
     return found
 
 
+def units(text: str | None, least: int) -> list[tuple[int, int]]:
+    """From the start of every paragraph, as many paragraphs as have ``least`` words together.
+
+    Short lines, as in lists, verse and code, so are parts of overlapping units.
+    """
+    spans = paragraphs(text)
+    total = np.cumsum([0] + [len(text[a:b].encode().split()) for a, b in spans])
+    last = np.searchsorted(total, total[:-1] + least) - 1
+    return [(a, spans[k][1]) for (a, _), k in zip(spans, last.tolist()) if k < len(spans)]
+
+
 def _split(batch: pa.RecordBatch, least: int):
-    """The paragraphs of at least ``least`` words: document row, start, end, and their shingles."""
+    """The units of at least ``least`` words: document row, start, end, and their shingles."""
     texts = batch.column("text").to_pylist()
-    spans = [(row, a, b) for row, text in enumerate(texts) for a, b in paragraphs(text)]
+    spans = [(row, a, b) for row, text in enumerate(texts) for a, b in units(text, least)]
     hashes, rolled, first = shingles(pa.array([texts[row][a:b] for row, a, b in spans], pa.string()), _SHINGLE)
     lengths = np.diff(first)
     long_enough = np.flatnonzero(lengths >= least)
@@ -89,18 +101,94 @@ def _sets(least: int, kept: Callable[[pa.RecordBatch], pa.RecordBatch]):
     return run
 
 
+def _runs(batch: pa.RecordBatch, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes of all runs of ``least`` words of every text, and which of them are looked up.
+
+    Those are the smallest of any ``_REACH`` runs in a row, so that two texts with a passage of
+    ``least + _REACH - 1`` words in common look up the same runs in it.
+    """
+    _, rolled, first = shingles(batch.column("text"), least)
+    for row, (a, b) in enumerate(zip(first[:-1], first[1:] - least + 1)):
+        if b > a:
+            own = rolled[a:b]
+            windows = np.lib.stride_tricks.sliding_window_view(own, min(_REACH, len(own)))
+            yield row, own, np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
+def _looked_up(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, limit=2 << 20):
+            found = [(row, np.unique(own[at])) for row, own, at in _runs(piece, least)]
+            rows = np.repeat(np.array([row for row, _ in found], np.int64), np.array([len(x) for _, x in found], np.int64))
+            values = np.concatenate([np.zeros(0, np.uint64), *(x for _, x in found)])
+            yield pa.RecordBatch.from_arrays([piece.column("_key").take(pa.array(rows)), pa.array(values.view(np.int64))], names=["_key", "run"])
+    return run
+
+
+def _word_edges(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (in characters) of every word."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    blank = np.concatenate([[True], (letters == 32) | ((letters >= 9) & (letters <= 13)), [True]])
+    return np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+
+
+def _around(least: int, kept: Callable[[pa.RecordBatch], pa.RecordBatch]):
+    """All runs of words within reach of one that other documents may have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, limit=2 << 20):
+            parts = [np.zeros((5, 0), np.int64)]
+            for row, own, at in _runs(piece, least):
+                slots = pa.array((own[at] % np.uint64(BITS)).view(np.int64))
+                at = kept(pa.RecordBatch.from_arrays([slots, pa.array(at)], names=["slot", "at"])).column("at").to_numpy()
+                if len(at):
+                    near = np.unique(at[:, None] + np.arange(1 - _REACH, _REACH))
+                    near = near[(near >= 0) & (near < len(own))]
+                    starts, ends = _word_edges(piece.column("text")[row].as_py())
+                    parts.append(np.stack([np.full(len(near), row), near, starts[near], ends[near + least - 1], own[near].view(np.int64)]))
+            rows, near, starts, ends, values = np.concatenate(parts, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("_key").take(pa.array(rows)), piece.column("_row").take(pa.array(rows)),
+                 *(pa.array(x.astype(np.int32)) for x in (near, starts, ends)), pa.array(values)],
+                names=["_key", "_row", "at", "start", "end", "run"])
+    return run
+
+
+def repeated_runs(rows: DataFrame, least: int) -> DataFrame:
+    """Exact passages, to the word, that several documents have: _key, start, end, n_words, first_id.
+
+    ``rows`` has _key and text.  Every passage of ``least + _REACH - 1`` words or more is found
+    wherever it stands, and most shorter ones down to ``least`` words.
+    """
+    kind = rows.schema["_key"].dataType.simpleString()
+
+    def several(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("run").agg(F.min("_key").alias("first_id"), F.max("_key").alias("last_id")).where("first_id < last_id").drop("last_id")
+
+    common = several(rows.mapInArrow(_looked_up(least), f"_key {kind}, run long"))
+    near = (rows.withColumn("_row", F.monotonically_increasing_id())
+            .mapInArrow(_around(least, key_filter(common, "run", hashed=True)), f"_key {kind}, _row long, at int, start int, end int, run long")
+            .checkpoint())
+    place = F.row_number().over(Window.partitionBy("_row", "first_id").orderBy("at"))
+    return (near.join(several(near), "run").withColumn("_passage", F.col("at") - place)
+            .groupBy("_row", "_key", "first_id", "_passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + least - 1).cast("int").alias("n_words"))
+            .select("_key", "start", "end", "n_words", "first_id"))
+
+
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 10,
                         threshold: float = 0.75) -> DataFrame:
-    """Paragraphs that another document has too, exactly or nearly.
+    """Passages that another document has too, exactly or nearly.
 
-    Paragraphs of at least ``least`` words are alike if their five-word shingles have a Jaccard
-    similarity of ``threshold`` or more; groups are the connected components of alike paragraphs.
+    Paragraphs, short ones joined with those after them to ``least`` words, are alike if their
+    five-word shingles have a Jaccard similarity of ``threshold`` or more; groups are the connected
+    components of alike paragraphs.  Exact copies are also followed word by word to their edges,
+    across lines and sentences: none of ``least`` + 20 words or more is missed.
     Every band is a single minimum, so a pair at similarity s meets with probability
     1 - (1 - s)^3: 98 % at 0.75.
 
-    Returns one row for each paragraph of a group that spans documents: ``key``, start and end
-    (characters), n_words, first_id (the smallest key of the group) and removed (false in that
-    document alone).  Null and empty texts and rows with a null key have none; rows that repeat a
+    Returns one row for each paragraph of a group that spans documents and for each exact passage:
+    ``key``, start and end (characters), n_words, first_id (the smallest key that has it) and
+    removed (false in that document alone).  Rows of a document may overlap.  Null and empty texts and rows with a null key have none; rows that repeat a
     key count as one document.
     """
     work_dir(docs.sparkSession)
@@ -121,5 +209,6 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     groups = ends.join(joined, "node", "left").select("node", "low", "high", F.coalesce("component", "node").alias("group"))
     across = (groups.groupBy("group").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id"))
               .where("first_id < last_id").join(groups.select("group", "node"), "group").select("node", "first_id"))
-    return outline.join(across, "node").select(F.col("_key").alias(key), "start", "end", "n_words", "first_id",
-                                               (F.col("_key") != F.col("first_id")).alias("removed"))
+    alike = outline.join(across, "node").select("_key", "start", "end", "n_words", "first_id")
+    return (alike.union(repeated_runs(rows, least)).distinct()
+            .select(F.col("_key").alias(key), "start", "end", "n_words", "first_id", (F.col("_key") != F.col("first_id")).alias("removed")))

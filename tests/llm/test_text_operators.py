@@ -80,6 +80,20 @@ def test_passage_inside_other_lines_is_found(docs):
     assert flagged[38] == 37 and flagged[25] == 0 and 24 not in flagged
 
 
+def test_copied_passages_are_found_to_the_word(spark):
+    rng = random.Random(8)
+    verse = "\n".join(_prose(rng, 6) for _ in range(9))
+    inside = f"{_prose(rng, 24)}. {_prose(rng, 27)}"
+    short = f"{_prose(rng, 7)}\n{_prose(rng, 8)}\n"
+    rows = [(2 * k + n, f"é {_prose(rng, 30)} {part} {_prose(rng, 30)}") for k, part in enumerate([verse, inside]) for n in (0, 1)]
+    rows += [(k, f"{_prose(rng, 30)}\n{short}{_prose(rng, 30)}") for k in (4, 5)] + [(6, None), (7, ""), (8, _prose(rng, 10))]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    texts = dict(rows)
+    got = {(r.doc_id, r.first_id, texts[r.doc_id][r.start:r.end].strip()) for r in found}
+    assert {(1, 0, verse), (3, 2, inside), (5, 4, short.strip())} <= got
+    assert {r.doc_id for r in found} == {1, 3, 5}
+
+
 def test_repeat_lengths_match_brute_force():
     rng = np.random.default_rng(0)
     for _ in range(50):
