@@ -17,7 +17,7 @@ from ohlcflow.llm.texts import mixed, pieces, shingles
 from ohlcflow.session import work_dir
 
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?]*\s*")
-BANDS = 3
+BANDS = 8
 _SHINGLE = 5
 _REACH = 21  # of so many runs of words in a row, one is looked up in other documents
 _SEEDS = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
@@ -184,7 +184,7 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     components of alike paragraphs.  Exact copies are also followed word by word to their edges,
     across lines and sentences: none of ``least`` + 20 words or more is missed.
     Every band is a single minimum, so a pair at similarity s meets with probability
-    1 - (1 - s)^3: 98 % at 0.75.
+    1 - (1 - s)^8: all but 2 in 100,000 at 0.75.
 
     Returns one row for each paragraph of a group that spans documents and for each exact passage:
     ``key``, start and end (characters), n_words, first_id (the smallest key that has it) and

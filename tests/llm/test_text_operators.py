@@ -94,6 +94,17 @@ def test_copied_passages_are_found_to_the_word(spark):
     assert {r.doc_id for r in found} == {1, 3, 5}
 
 
+def test_no_edited_paragraph_is_missed(spark):
+    # 48 of 64 shingles in common: similarity 0.75
+    rng = random.Random(9)
+    rows = []
+    for k in range(400):
+        own = _prose(rng, 60, 10**6).split()
+        rows += [(2 * k, " ".join(own)), (2 * k + 1, " ".join(own[:28] + _prose(rng, 4, 10**6).split() + own[32:]))]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).where("removed and n_words = 60").collect()
+    assert sorted((r.doc_id, r.first_id) for r in found) == [(2 * k + 1, 2 * k) for k in range(400)]
+
+
 def test_repeat_lengths_match_brute_force():
     rng = np.random.default_rng(0)
     for _ in range(50):
