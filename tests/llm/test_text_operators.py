@@ -187,6 +187,16 @@ def test_quotations_rebuild_a_conversation(spark):
     assert [(q.level, q.message) for q in got[3].quotes] == [(1, 2), (2, 1)]
 
 
+def test_replies_to_texts_that_occurred_before(spark):
+    # made-up messages: 3, 4 and 8 say the same, as do 1 and 7
+    rows = [(1, "a", 1, "Shall we meet?\nAt noon?"), (2, "a", 2, "Is it raining?"), (3, "a", 3, "> Shall we meet?\n> At noon?\nYes"),
+            (4, "a", 4, "> Is it raining?\nYes"), (5, "a", 5, "> Yes\n>> Shall we meet?\n>> At noon?\nFine"),
+            (6, "a", 6, "> Yes\n>> Is it raining?\nPity"), (7, "a", 7, "Shall we meet?\nAt noon?"), (8, "a", 8, "Yes"),
+            (9, "a", 9, "> Shall we meet?\n> At noon?\nNo"), (10, "a", 10, "> Yes\nWhat?"), (11, "a", 11, "> Yes\n>> Is it raining?\nYes")]
+    got = link_quotations(spark.createDataFrame(rows, "message_id long, channel string, sent long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: None, 8: None, 9: 7, 10: 8, 11: 4}
+
+
 def test_repeated_keys_that_quote_in_a_circle(spark):
     # made-up messages: 1 was sent twice, and its second text answers 2, which answers the first
     rows = [(1, "a", 1, "First words"), (2, "a", 2, "> First words\nSecond words"), (1, "a", 3, "> Second words\nThird words"),
