@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.llm.curriculum import plan_mix
 from ohlcflow.llm.decontamination import find_passages
 from ohlcflow.llm.language_id import fit_languages, identify_languages
+from ohlcflow.llm.lexical_search import rank_documents
 from ohlcflow.llm.near_duplicates import near_duplicates
+from ohlcflow.llm.packing import pack, token_pieces
 from ohlcflow.llm.paragraphs import repeated_paragraphs
+from ohlcflow.llm.phrases import collocations
 from ohlcflow.llm.quality_classifier import fit_quality, score_quality
 from ohlcflow.llm.repetition import MEASURES, few_repeats, repetition, too_short_or_repeated
 from ohlcflow.llm.sharding import assign_shards, shard_of
@@ -98,3 +103,19 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that several documents have, exactly or nearly, and which of them go."""
     return repeated_paragraphs(_documents(spark, data_dir))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit every benchmark item best by the words they share."""
+    return rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or piece of one, in training sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(token_pieces(_documents(spark, data_dir), tokenizer))
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more than apart."""
+    return collocations(_documents(spark, data_dir))
