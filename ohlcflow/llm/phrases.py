@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from ohlcflow.llm.shared import shared
 from ohlcflow.llm.texts import pieces
 from ohlcflow.session import work_dir
 
-DEPTH = 4  # words in the longest phrase: four 16-bit codes fill one 64-bit key
+DEPTH, KEY = 4, 16  # words in the longest phrase, and bytes of their four codes
 _END = b"."  # stands for every character that ends a piece of text
 _FOLD = bytes(46 if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -51,60 +51,89 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Codebook:
-    """16-bit codes, from 1 in byte order, for the commonest frequent words of every language."""
+    """Codes, from 1 in byte order, for the frequent words of every language."""
 
     def __init__(self, words: Iterable[tuple[str, str, int]]):
         own: dict[str, list[tuple[bytes, int]]] = {}
         for lang, word, f in words:
             own.setdefault(lang, []).append((word.encode(), f))
-        self.words = {lang: [b"", *(w for w, _ in sorted(pairs))] for lang, pairs in own.items()}
-        self.counts = {lang: np.array([0, *(f for _, f in sorted(pairs))], np.int64) for lang, pairs in own.items()}
-
-    def prepare(self) -> Codebook:
-        self.codes = {lang: {w: k for k, w in enumerate(words) if k} for lang, words in self.words.items()}
-        return self
-
-    def keys(self, lang: str, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct suffixes of two words or more, cut to ``DEPTH`` words, and how often each occurs.
-
-        A word without a code ends a suffix: no frequent phrase of coded words runs over it.
-        """
-        codes = np.fromiter(map(self.codes.get(lang, {}).get, tokens, repeat(0)), np.uint64, len(tokens))
-        codes = np.concatenate([codes, np.zeros(DEPTH, np.uint64)])
-        n = len(tokens)
-        keys, going = codes[:n].copy(), codes[:n] > 0
-        for k in range(1, DEPTH):
-            following = codes[k: n + k]
-            going &= following > 0
-            keys = (keys << np.uint64(16)) | np.where(going, following, np.uint64(0))
-        return np.unique(keys[(codes[:n] > 0) & (codes[1: n + 1] > 0)], return_counts=True)
-
-
-def _suffix_keys(book, bounds=None, heavy=None, depth: int = 0):
-    """Suffixes of all texts: packed by group of prefixes, or counted where their prefix is too heavy for a group."""
+        self.words = {lang: pa.array([w for w, _ in sorted(pairs)], pa.binary()) for lang, pairs in own.items()}
+        self.counts = {lang: [f for _, f in sorted(pairs)] for lang, pairs in own.items()}
+
+    def codes(self, lang: str, tokens: list[bytes]) -> np.ndarray:
+        """The code of every token, or 0 if it has none."""
+        if lang not in self.words:
+            return np.zeros(len(tokens), np.uint64)
+        places = pc.index_in(pa.array(tokens, pa.binary()), value_set=self.words[lang])
+        return (pc.fill_null(places, -1).to_numpy(zero_copy_only=False) + 1).astype(np.uint64)
+
+
+def _distinct(high: np.ndarray, low: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, each in two halves, and how often each occurs."""
+    order = np.lexsort((low, high))
+    high, low = high[order], low[order]
+    first = np.flatnonzero(np.concatenate([[len(high) > 0], (high[1:] != high[:-1]) | (low[1:] != low[:-1])])[:len(high)])
+    totals = np.arange(len(high) + 1) if counts is None else np.concatenate([[0], np.cumsum(counts[order], dtype=np.int64)])
+    return high[first], low[first], np.diff(totals[np.append(first, len(high))])
+
+
+def _suffixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct suffixes of two words or more, cut to ``DEPTH`` words, and how often each occurs.
+
+    A word without a code ends a suffix: no frequent phrase of coded words runs over it.
+    """
+    n, half = len(codes), np.uint64(32)
+    codes = np.concatenate([codes, np.zeros(DEPTH, np.uint64)])
+    start = np.flatnonzero((codes[:n] > 0) & (codes[1: n + 1] > 0))
+    third = codes[start + 2]
+    fourth = np.where(third > 0, codes[start + 3], np.uint64(0))
+    return _distinct(codes[start] << half | codes[start + 1], third << half | fourth)
+
+
+def _key_bytes(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Keys as rows of bytes, the most significant first: four for each word."""
+    return np.stack([high, low], 1).astype(">u8").view(np.uint8).reshape(-1, KEY)
+
+
+def _prefixes(keys: np.ndarray, words: int) -> np.ndarray:
+    """The first words of every key, as strings of bytes that compare like the keys."""
+    return np.ascontiguousarray(keys[:, :4 * words]).view(f"S{4 * words}").ravel()
+
+
+def _heavy_children(book, heavy: dict[str, np.ndarray], depth: int):
+    """How often each word follows the prefixes of ``depth`` words that are too heavy for one group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = book()
+        for lang, tokens in _by_language(batches):
+            if len(heavy.get(lang, ())):
+                high, low, counts = _suffixes(codes.codes(lang, tokens))
+                keys = _key_bytes(high, low)
+                mine = np.isin(_prefixes(keys, depth), heavy[lang])
+                child, which = np.unique(_prefixes(keys[mine], depth + 1), return_inverse=True)
+                f = np.bincount(which, counts[mine], len(child)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(child)), pa.array(child.tolist(), pa.binary()), pa.array(f)],
+                                                 names=["lang", "key", "f"])
+    return run
+
+
+def _deal_suffixes(book, bounds):
+    """The suffixes of all texts, packed by group of prefixes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = book().prepare()
-        cuts = bounds() if bounds else None
+        codes, cuts = book(), bounds()
         for lang, tokens in _by_language(batches):
-            keys, counts = codes.keys(lang, tokens)
-            if cuts is None:
-                shift = np.uint64(16 * (DEPTH - depth))
-                mine = np.isin(keys >> shift, heavy.get(lang, np.zeros(0, np.uint64)))
-                child = (keys[mine] >> (shift - np.uint64(16))) << (shift - np.uint64(16))
-                child, which = np.unique(child, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(child)), pa.array(child.view(np.int64)),
-                     pa.array(np.bincount(which, counts[mine], len(child)).astype(np.int64))], names=["lang", "key", "f"])
-            elif len(keys):
-                # bytes of equal weight side by side compress well, as sorted keys hardly differ in the first ones
-                ends = np.searchsorted(keys, cuts[lang][1:])
-                parts = np.split(np.arange(len(keys)), ends)
-                full = [k for k, part in enumerate(parts) if len(part)]
-                packed = [np.ascontiguousarray(keys[parts[k]].view(np.uint8).reshape(-1, 8).T).tobytes() for k in full]
-                often = [np.ascontiguousarray(counts[parts[k]].astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for k in full]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(full)), pa.array(full, pa.int32()), pa.array(packed, pa.binary()), pa.array(often, pa.binary())],
-                    names=["lang", "group", "keys", "counts"])
+            high, low, counts = _suffixes(codes.codes(lang, tokens))
+            if not len(high):
+                continue
+            keys = _key_bytes(high, low)
+            ends = [0, *np.searchsorted(_prefixes(keys, DEPTH), cuts[lang][1:]).tolist(), len(keys)]
+            full = [(group, slice(a, b)) for group, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
+            # bytes of equal weight side by side compress well, as sorted keys hardly differ in the first ones
+            packed = [keys[part].T.tobytes() for _, part in full]
+            often = [counts[part].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for _, part in full]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(full)), pa.array([group for group, _ in full], pa.int32()),
+                 pa.array(packed, pa.binary()), pa.array(often, pa.binary())],
+                names=["lang", "group", "keys", "counts"])
     return run
 
 
@@ -117,70 +146,74 @@ def _group_bounds(texts: DataFrame, held, book: Codebook, budget: int) -> dict[s
     """
     bounds, heavy = {}, {}
     for lang, counts in book.counts.items():
-        start, filled = [0], 0
-        for code, f in enumerate(counts.tolist()):
+        bounds[lang], heavy[lang], filled = {0}, {}, 0
+        for code, f in enumerate(counts, 1):
             if filled and filled + f > budget:
-                start.append(code << 16 * (DEPTH - 1))
+                bounds[lang].add(code << 96)
                 filled = 0
             filled += f
-        bounds[lang] = set(start)
-        heavy[lang] = {code << 16 * (DEPTH - 1): f for code, f in enumerate(counts.tolist()) if f > budget}
+            if f > budget:
+                heavy[lang][code << 96] = f
     for depth in range(1, DEPTH):
-        if not any(heavy.values()):
-            break
-        size = 16 * (DEPTH - depth)
+        size = 32 * (DEPTH - depth)
         for lang, prefixes in heavy.items():
+            # only so many of the next word's codes are in use
+            span = (len(book.counts[lang]) + 1) << size - 32
             for key, f in prefixes.items():
-                cuts = min(-(-f // budget), 1 << 16)
-                bounds[lang] |= {key + (k << size) // cuts for k in range(cuts)} | {min(key + (1 << size), (1 << 64) - 1)}
-        if depth == DEPTH - 1:
+                cuts = -(-f // budget)
+                bounds[lang] |= {key + k * span // cuts for k in range(cuts)} | {key + (1 << size)}
+        if depth == DEPTH - 1 or not any(heavy.values()):
             break  # equal phrases are one key, which is never cut
-        known = {lang: np.array([key >> size for key in prefixes], np.uint64) for lang, prefixes in heavy.items()}
-        children = (texts.mapInArrow(_suffix_keys(held, heavy=known, depth=depth), "lang string, key long, f long")
+        known = {lang: np.array([key.to_bytes(KEY)[:4 * depth] for key in prefixes], f"S{4 * depth}") for lang, prefixes in heavy.items()}
+        children = (texts.mapInArrow(_heavy_children(held, known, depth), "lang string, key binary, f long")
                     .groupBy("lang", "key").agg(F.sum("f").alias("f")).where(F.col("f") > budget))
         heavy = {lang: {} for lang in heavy}
         for row in children.toLocalIterator():
-            heavy[row["lang"]][row["key"] % (1 << 64)] = row["f"]
-    return {lang: np.array(sorted(keys), np.uint64) for lang, keys in bounds.items()}
+            heavy[row["lang"]][int.from_bytes(row["key"].ljust(KEY, b"\0"))] = row["f"]
+    return {lang: np.array([key.to_bytes(KEY) for key in sorted(keys)], f"S{KEY}") for lang, keys in bounds.items()}
 
 
 def _grow_tree(book, bounds, least: int):
     """Totals of all frequent phrases of one group, and of phrases that other groups share with it."""
+    def unpacked(column: pa.ChunkedArray, size: int) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T for x in column])
+
     def run(table: pa.Table) -> pa.Table:
         lang, group = table.column("lang")[0].as_py(), table.column("group")[0].as_py()
-        words, cuts = book().words[lang], bounds()[lang]
-        keys, counts = (np.concatenate([np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel()
-                                        for x in table.column(name)]) for name, size, kind in (("keys", 8, "<u8"), ("counts", 4, "<u4")))
-        order = np.argsort(keys, kind="stable")  # packed runs are sorted, so this merges them
-        keys, totals = keys[order], np.concatenate([[0], np.cumsum(counts[order], dtype=np.int64)])
-        phrases, found = [], []
+        cuts = [int.from_bytes(bytes(key).ljust(KEY, b"\0")) for key in bounds()[lang][group: group + 2]]
+        halves = np.ascontiguousarray(unpacked(table.column("keys"), KEY)).view(">u8").astype(np.uint64)
+        high, low, counts = _distinct(halves[:, 0], halves[:, 1], np.ascontiguousarray(unpacked(table.column("counts"), 4)).view("<u4").ravel())
+        totals, words = np.concatenate([[0], np.cumsum(counts)]), book().words[lang]
+        found = []
         for depth in range(2, DEPTH + 1):
-            shift = np.uint64(16 * (DEPTH - depth))
-            prefix = keys >> shift
-            first = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
-            f = np.diff(totals[np.append(first, len(keys))])
-            prefix = prefix[first]
+            rest = (1 << 32 * (DEPTH - depth)) - 1  # what comes after a prefix in the lower half
+            ends = low & np.uint64((1 << 64) - 1 - rest)
+            first = np.flatnonzero(np.concatenate([[True], (high[1:] != high[:-1]) | (ends[1:] != ends[:-1])]))
+            f, start, end = np.diff(totals[np.append(first, len(high))]), high[first], ends[first]
             # a range that a bound cuts is counted in several groups, so its part counts however small
-            open_ = np.zeros(len(prefix), bool)
-            for bound in cuts[group: group + 2]:
-                open_ |= (prefix == bound >> shift) & (prefix << shift != bound)
-            chosen = ((f >= least) | open_) & (prefix & np.uint64(0xFFFF) > 0)
-            for key in prefix[chosen].tolist():
-                phrases.append(b" ".join(words[key >> 16 * k & 0xFFFF] for k in reversed(range(depth))))
-            found.append(f[chosen])
-        return pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                         "f": pa.array(np.concatenate(found))})
+            chosen = f >= least
+            for cut in cuts:
+                inner = cut & ((1 << 64) - 1)
+                if inner & rest:
+                    chosen |= (start == cut >> 64) & (end == inner - (inner & rest))
+            codes = [start >> np.uint64(32), start, end >> np.uint64(32), end][:depth]
+            codes = [x & np.uint64(0xFFFFFFFF) for x in codes]
+            chosen &= codes[-1] > 0
+            parts = [words.take(pa.array(x[chosen] - np.uint64(1))) for x in codes]
+            found.append(pa.table({"phrase": pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), "f": f[chosen]}))
+        result = pa.concat_tables(found)
+        return result.add_column(0, "lang", pa.repeat(lang, len(result)))
     return run
 
 
 def _count_uncoded(book):
     """Phrases with a word outside the codebook, counted one by one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = book().prepare().codes
+        codes = book()
         for lang, tokens in _by_language(batches):
-            own, found = codes.get(lang, {}), Counter()
+            found: Counter = Counter()
             last = -1  # the uncoded word before: a phrase counts at its first one
-            for at in [k for k, token in enumerate(tokens) if token not in own and token != _END]:
+            for at in [k for k in np.flatnonzero(codes.codes(lang, tokens) == 0).tolist() if tokens[k] != _END]:
                 for start in range(max(last + 1, at - DEPTH + 1), at + 1):
                     if _END in tokens[start:at]:
                         continue
@@ -195,8 +228,8 @@ def _count_uncoded(book):
     return run
 
 
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, budget: int = 1 << 22,
-                  coded: int = 65_535, coded_overall: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, budget: int = 1 << 21,
+                  coded: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to four words that occur ``least`` times or more in a language, with their counts.
 
     Returns (lang, phrase, f) and (lang, n): n counts all words of a language.  Words are runs of
@@ -205,9 +238,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
 
     The corpus is one long string of words.  Its suffixes, cut to four words, are dealt to groups
     of common prefixes that hold about ``budget`` suffixes each; every group sorts its own and
-    reads all counts from running totals, independently of the others.  Frequent words are packed
-    into 16 bits: up to ``coded`` in each language and ``coded_overall`` in all.  Phrases with
-    frequent words beyond those are counted row by row.
+    reads all counts from running totals, independently of the others.  The ``coded`` commonest
+    words that are frequent have codes, which every task holds.  Where there are more frequent words,
+    phrases with one of the others are counted row by row.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -217,16 +250,15 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     words = (seen.groupBy("lang", F.when(F.col("f") >= least, F.col("phrase")).alias("phrase")).agg(F.sum("f").alias("f")).checkpoint())
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.where("phrase is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("f"), "phrase"))
-    common = frequent.withColumn("place", place).where(F.col("place") <= min(coded, 65_535)).orderBy(F.desc("f"), "lang", "phrase")
-    book = Codebook((r["lang"], r["phrase"], r["f"]) for r in common.limit(coded_overall).toLocalIterator())
+    common = frequent.orderBy(F.desc("f"), "lang", "phrase").limit(coded)
+    book = Codebook((r["lang"], r["phrase"], r["f"]) for r in common.toLocalIterator())
     held = shared(spark, book)
     cuts = _group_bounds(texts, held, book, budget)
     bounds = shared(spark, cuts)
     coded_texts = texts.where(F.col("lang").isin(list(cuts)))
-    trees = (coded_texts.mapInArrow(_suffix_keys(held, bounds), "lang string, group int, keys binary, counts binary")
+    trees = (coded_texts.mapInArrow(_deal_suffixes(held, bounds), "lang string, group int, keys binary, counts binary")
              .groupBy("lang", "group").applyInArrow(_grow_tree(held, bounds, least), "lang string, phrase string, f long"))
-    if frequent.count() > sum(len(x) - 1 for x in book.words.values()):
+    if frequent.count() > coded:
         trees = trees.union(texts.mapInArrow(_count_uncoded(held), "lang string, phrase string, f long"))
     phrases = trees.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     return frequent.union(phrases), sizes

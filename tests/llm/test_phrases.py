@@ -34,7 +34,7 @@ def _plain(rows, least, top):
     return sorted(found)
 
 
-@pytest.mark.parametrize("options", [{}, {"budget": 40}, {"budget": 3}, {"coded": 5}, {"coded": 4, "budget": 10}, {"coded_overall": 1}])
+@pytest.mark.parametrize("options", [{}, {"budget": 40}, {"budget": 3}, {"coded": 12}, {"coded": 9, "budget": 10}, {"coded": 1}])
 def test_phrases_equal_plain_counts(spark, options):
     rng = random.Random(6)
     words = ["a", "A", "b", "c'est", "été", "ÉTÉ", "日", "d", "e", "f-g", "h", "\x00"]
