@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -20,18 +22,56 @@ from ohlcflow.llm.texts import pieces, words
 from ohlcflow.session import work_dir
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, end to end, and where each text's ids begin; null texts have none.
+class WordIds:
+    """Ids of single words, packed into 32 bits each and worked out once as long as they are remembered.
 
-    The tokenizer must treat white space as nothing but a border, so every word's ids are the same
-    wherever it stands, and each distinct word is encoded once.
+    The tokenizer must be a byte-level one that ignores case and for which white space and the
+    change from letters to other characters are nothing but borders, so that a word's ids are the
+    same wherever it stands.  Words of Latin letters, with a mark behind them or not, go straight
+    to the tokenizer's model.
     """
+
+    _plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+    # byte-level models write printable bytes as themselves and the others as characters from 256 on
+    _odd = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    _letters = {b: 256 + k for k, b in enumerate(_odd)}
+
+    def __init__(self, tokenizer: Tokenizer, remembered: int = 500_000):
+        self.tokenizer, self.model, self.remembered = tokenizer, tokenizer.model, remembered
+        self.known: dict[str, bytes] = {}
+        self._encode(["", *".,;:!?"])
+        self.marks = dict(self.known)
+
+    def _encode(self, chunks: list[str]) -> None:
+        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
+            self.known[chunk] = array("I", found.ids).tobytes()
+
+    def find(self, chunks: list[str]) -> list[bytes]:
+        known = self.known
+        if len(known) > self.remembered:
+            known.clear()
+        others = []
+        for chunk in chunks:
+            if chunk not in known:
+                plain = self._plain.fullmatch(chunk)
+                if plain is None:
+                    others.append(chunk)
+                else:
+                    word = plain[1].lower()
+                    if not word.isascii():
+                        word = word.encode().decode("latin-1").translate(self._letters)
+                    known[chunk] = array("I", [token.id for token in self.model.tokenize(word)]).tobytes() + self.marks[plain[2]]
+        self._encode(others)
+        return [known[chunk] for chunk in chunks]
+
+
+def token_ids(texts: pa.Array, encoder: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, end to end, and where each text's ids begin; null texts have none."""
     codes, dictionary, first = words(texts)
-    encoded = [x.ids for x in tokenizer.encode_batch_fast(dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    starts = np.concatenate([[0], np.cumsum(lengths)])
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, starts[-1])
-    many = lengths[codes] if len(codes) else np.zeros(0, np.int64)
+    encoded = encoder.find(dictionary.to_pylist())
+    flat = np.frombuffer(b"".join(encoded), np.uint32)
+    starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)])
+    many = np.diff(starts)[codes] if len(codes) else np.zeros(0, np.int64)
     ends = np.concatenate([[0], np.cumsum(many)])
     return flat[np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], many)] if ends[-1] else flat[:0], ends[first]
 
@@ -49,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        encoder = Tokenizer.from_str(content())
+        encoder = WordIds(Tokenizer.from_str(content()))
         for batch in pieces(batches, limit=8 << 20):
             ids, first = token_ids(batch.column("text"), encoder)
             rows = []

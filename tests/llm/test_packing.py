@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ohlcflow.llm.packing import pack, plan_bins, token_ids, token_pieces
+from ohlcflow.llm.packing import WordIds, pack, plan_bins, token_ids, token_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
@@ -57,9 +57,10 @@ def test_many_pieces_cost_no_more_than_few():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(), st.text("aB 'st\t\n\x0b\x0c\r\x1c\x85\xa0́é1.<|endoftext|>Σ"))))
+@given(st.lists(st.one_of(st.none(), st.text(), st.text("aB 'st\t\n\x0b\x0c\r\x1c\x85\xa0́é1.,<|endoftext|>Σ"),
+                         st.lists(st.sampled_from(["<|endoftext|>", "<|ENDOFTEXT|>", "It's", "Word", ",", ". ", " ", "É", "n't"])).map("".join))))
 def test_ids_equal_those_of_whole_texts(texts):
-    ids, first = token_ids(pa.array(texts, pa.string()), TOKENIZER)
+    ids, first = token_ids(pa.array(texts, pa.string()), WordIds(TOKENIZER))
     for text, start, stop in zip(texts, first[:-1], first[1:]):
         assert ids[start:stop].tolist() == TOKENIZER.encode(text or "", add_special_tokens=False).ids
 
