@@ -26,16 +26,17 @@ def _session(args) -> SparkSession:
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="ohlcflow")
-    p.add_argument("job", choices=["prepare-features", "prepare-files", "train", "score", "backtest", "stream"])
+    p.add_argument("job", choices=["prepare-features", "prepare-files", "train", "score", "train-until-yesterday",
+                                   "forecast-unseen", "backtest", "walk-forward", "stream"])
     p.add_argument("--data", help="folder holding the landed tables")
     p.add_argument("--src", help="bar files for prepare-files")
     p.add_argument("--dst", help="output folder for prepare-files")
-    p.add_argument("--out", help="output folder for score/backtest")
+    p.add_argument("--out", help="output folder for score, forecast-unseen, backtest and walk-forward")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     p.add_argument("--work", help="local work folder (starts a local session)")
     args = p.parse_args(argv)
     spark = _session(args)
-    from ohlcflow.plans import features, production, streams
+    from ohlcflow.plans import features, production, streams, walk_forward
     from ohlcflow.sources.store import write_table
     if args.job == "prepare-features":
         features.write_feature_table(spark, args.data, fmt=args.format)
@@ -46,6 +47,12 @@ def main(argv: list[str] | None = None) -> None:
         production.train_direction_model(spark, args.data).count()
     elif args.job == "score":
         write_table(production.score_feature_rows(spark, args.data), args.out, args.format)
+    elif args.job == "train-until-yesterday":
+        production.train_models_until_yesterday(spark, args.data)
+    elif args.job == "forecast-unseen":
+        write_table(production.forecast_unseen_bars(spark, args.data), args.out, args.format)
+    elif args.job == "walk-forward":
+        write_table(walk_forward.walk_forward_forecasts(spark, args.data), args.out, args.format)
     elif args.job == "backtest":
         write_table(production.backtest(spark, args.data), args.out, args.format)
     elif args.job == "stream":

@@ -10,9 +10,10 @@ solve whose size depends on the feature count, never on the row count.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import numpy as np
-from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassificationModel, RandomForestClassifier)
@@ -23,14 +24,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ohlcflow.functions.columns import right_sized
+from ohlcflow.models.forests import ForestNodes, nested_accuracy
 from ohlcflow.models.linear import fit_least_squares, fit_least_squares_by, linear_prediction
 from ohlcflow.models.regression import RadialKernelRegressor
 from ohlcflow.models.stages import PopulationScaler
-from ohlcflow.models.svc import SupportVectorClassifier
+from ohlcflow.models.svc import search_svc
 from ohlcflow.operators import splits
 from ohlcflow.operators.metrics import regression_metrics
 from ohlcflow.plans.features import stored_feature_rows
-from ohlcflow.plans.production import cross_validate
 from ohlcflow.schema import CLF_FEATURES, REG_FEATURES
 
 KEY = ["symbol", "ts"]
@@ -303,38 +305,21 @@ def cross_val_scores(spark: SparkSession, data_dir: str, c: float = 1.0, k: int
                                  "fold int, rows bigint, accuracy double, mean_accuracy double")
 
 
-def _svc_search(spark: SparkSession, data_dir: str, candidates: list, folds: int):
-    """CV accuracy of SVC candidates on stratified folds of the training rows; refit the best."""
-    _, data = standardized(standard_split(spark, data_dir), CLF_FEATURES, out="direction_features")
+def _svc_search(spark: SparkSession, data_dir: str, candidates: list, folds: int) -> list[tuple]:
+    """Candidates with their CV accuracy on stratified folds of the training rows; the best with its test accuracy."""
+    _, data = standardized(standard_split(spark, data_dir), CLF_FEATURES)
     data = data.withColumn("label", F.col("target_movement").cast("double"))
     train = splits.kfold(data.where(F.col("split") == "train"), KEY, folds, SEED, label="target_movement")
-    train = train.select(*KEY, "direction_features", "label", "fold").persist()
-
-    def make(c, g, kern):
-        return SupportVectorClassifier(featuresCol="direction_features", labelCol="label", C=c,
-                                       kernel=kern, gamma=g if g is not None else 0.0, seed=SEED)
-
-    keys = sorted({(c, g if k == "rbf" else None, k) for c, g, k in candidates}, key=str)
-    scores, _ = cross_validate(train, keys, make, folds)
-
-    def key_of(cand):
-        return (cand[0], cand[1] if cand[2] == "rbf" else None, cand[2])
-
-    best = max(candidates, key=lambda cand: (scores[key_of(cand)], -candidates.index(cand)))
-    model = make(*key_of(best)).fit(train)
-    test = data.where(F.col("split") == "test")
-    acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
-    train.unpersist()
-    return scores, key_of, best, float(acc)
+    found = search_svc(train.select(*KEY, "features", "label", "fold"), candidates, folds, seed=SEED)
+    accuracy = _accuracy(found.model, data.where(F.col("split") == "test"))
+    return [(*x, score, x == found.best, accuracy if x == found.best else None) for x, score in found.scores.items()]
 
 
 def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVC with C chosen from {1, 10} by stratified 3-fold CV on the training rows."""
     cands = [(1.0, None, "linear"), (10.0, None, "linear")]
-    scores, key_of, best, acc = _remember(spark, data_dir, "linear_svc",
-                                          lambda: _svc_search(spark, data_dir, cands, 3))
-    return spark.createDataFrame([(c, float(scores[key_of((c, g, k))]), (c, g, k) == best,
-                                   acc if (c, g, k) == best else None) for c, g, k in cands],
+    rows = _remember(spark, data_dir, "linear_svc", lambda: _svc_search(spark, data_dir, cands, 3))
+    return spark.createDataFrame([(c, *rest) for c, _, _, *rest in rows],
                                  "c double, cv_accuracy double, chosen boolean, test_accuracy double")
 
 
@@ -343,12 +328,9 @@ KERNEL_SVC_GRID = [(c, g, k) for c in (199.0, 200.0, 201.0) for g in (0.01, 0.1)
 
 def kernel_svc_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final SVC search: C x gamma x kernel with stratified 5-fold CV, then the test accuracy."""
-    scores, key_of, best, acc = _remember(spark, data_dir, "kernel_svc_search",
-                                          lambda: _svc_search(spark, data_dir, KERNEL_SVC_GRID, 5))
-    return spark.createDataFrame([(c, g, k, float(scores[key_of((c, g, k))]), (c, g, k) == best,
-                                   acc if (c, g, k) == best else None) for c, g, k in KERNEL_SVC_GRID],
-                                 "c double, gamma double, kernel string, cv_accuracy double, chosen boolean, "
-                                 "test_accuracy double")
+    rows = _remember(spark, data_dir, "kernel_svc_search", lambda: _svc_search(spark, data_dir, KERNEL_SVC_GRID, 5))
+    return spark.createDataFrame(rows, "c double, gamma double, kernel string, cv_accuracy double, chosen boolean, "
+                                       "test_accuracy double")
 
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,26 +374,15 @@ def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
     """Cross-validated grid over random-forest direction classifiers; refit and save the best.
 
     Candidates that map to the same Spark forest (a leaf cap met through
-    depth) are fitted once and reported once.  Trees of a forest are grown
-    independently, so candidates that differ only in the number of trees are
-    scored as the first trees of one forest.  Fits of all folds run concurrently.
+    depth) are reported once.  One deep forest of 200 trees for each fold and
+    choice of features per split stands for all candidates that have fewer or
+    shallower trees (see ``models.forests``); these fits run concurrently.
     """
     rows = _remember(spark, data_dir, "forest_grid_search", lambda: _forest_search(spark, data_dir, folds))
     return spark.createDataFrame(rows, "trees int, max_depth int, features_per_split string, max_leaves int, "
                                        "cv_accuracy double, chosen boolean, test_accuracy double")
 
 
-def first_trees(forest: RandomForestClassificationModel, trees: int) -> RandomForestClassificationModel:
-    """The forest made of a fitted forest's first ``trees`` trees (features in column ``features``)."""
-    whole, gateway = forest._java_obj, SparkContext.getOrCreate()._gateway
-    models = gateway.jvm.org.apache.spark.ml.classification
-    kept = gateway.new_array(models.DecisionTreeClassificationModel, trees)
-    for i, tree in enumerate(list(whole.trees())[:trees]):
-        kept[i] = tree
-    return RandomForestClassificationModel(models.RandomForestClassificationModel(
-        f"{whole.uid()}_{trees}", kept, whole.numFeatures(), whole.numClasses()))
-
-
 def _accuracy(model, rows: DataFrame) -> float:
     return float(model.transform(rows).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
@@ -429,25 +400,32 @@ def _forest_search(spark: SparkSession, data_dir: str, folds: int) -> list:
             for f in FOREST_GRID["features_per_split"] for leaves in FOREST_GRID["max_leaves"]]
     distinct: dict = {}
     for cand in grid:
-        distinct.setdefault((cand[0], forest_depth(cand[1], cand[3]), cand[2]), cand)
-    cands = list(distinct.values())
-
-    def make(t, d, f, leaves):
-        return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=t,
-                                      maxDepth=forest_depth(d, leaves), featureSubsetStrategy=f, seed=SEED)
-
-    most = max(FOREST_GRID["trees"])
-    _, forests = cross_validate(train, [c for c in cands if c[0] == most], make, folds)
-    scores = {(t, *rest): sum(_accuracy(first_trees(forests[most, *rest][f], t), train.where(F.col("fold") == f))
-                              for f in range(folds)) / folds for t, *rest in cands}
-    best = max(cands, key=lambda c: (scores[c], -cands.index(c)))
-    model = make(*best).fit(train)
+        distinct.setdefault((cand[2], forest_depth(cand[1], cand[3]), cand[0]), cand)
+
+    def make(trees: int, depth: int, features: str) -> RandomForestClassifier:
+        return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
+                                      featureSubsetStrategy=features, seed=SEED, cacheNodeIds=True)
+
+    depths, most, work = sorted({key[1] for key in distinct}), max(FOREST_GRID["trees"]), output_dir(spark, data_dir, "forests", uuid4().hex)
+
+    def grow(job: tuple[str, int]) -> ForestNodes:
+        features, fold = job
+        model = make(most, max(depths), features).fit(right_sized(train.where(F.col("fold") != fold), train_rows))
+        return ForestNodes.of(spark, model, f"{work}/{features}-{fold}")
+
+    train_rows = train.count()
+    jobs = [(features, fold) for features in FOREST_GRID["features_per_split"] for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        forests = dict(zip(jobs, pool.map(grow, jobs)))
+    found = nested_accuracy(train, forests, depths, FOREST_GRID["trees"])
+    scores = {cand: found[key] for key, cand in distinct.items()}
+    best = max(scores, key=lambda cand: scores[cand])  # the first, if several are equal
+    model = make(best[0], forest_depth(best[1], best[3]), best[2]).fit(right_sized(train, train_rows))
     save_model(spark, PipelineModel([model]), output_dir(spark, data_dir, "models", "forest_search"),
                {"features": CLF_FEATURES, "candidate": list(best)}, overwrite=True)
     acc = _accuracy(model, data.where(F.col("split") == "test"))
     train.unpersist()
-    return [(t, d, f, leaves, float(scores[(t, d, f, leaves)]), (t, d, f, leaves) == best,
-             acc if (t, d, f, leaves) == best else None) for t, d, f, leaves in cands]
+    return [(*cand, score, cand == best, acc if cand == best else None) for cand, score in scores.items()]
 
 
 # ---------------------------------------------------------------- nearest neighbours
@@ -504,25 +482,26 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.ml.classification import NaiveBayes
     rows = standard_split(spark, data_dir)
-    acc = {}
-    sweep = knn_sweep(spark, data_dir, rows=rows).where("best").collect()[0]
-    acc["knn"] = float(sweep["accuracy"])
     _, data = standardized(rows, CLF_FEATURES)
     data = data.withColumn("label", F.col("target_movement").cast("double")).persist()
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-
-    def test_acc(model) -> float:
-        return float(model.transform(test).agg(
-            F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0])
-
-    acc["gaussian_nb"] = test_acc(NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian").fit(train))
-    acc["tree_classifier"] = test_acc(DecisionTreeClassifier(
-        featuresCol="features", labelCol="label", impurity="gini", maxDepth=30, maxBins=1024, seed=SEED).fit(train))
-    acc["logistic_classifier"] = float(logistic_classifier(spark, data_dir).first()["test_accuracy"])
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini", maxDepth=30, maxBins=1024, seed=SEED)
+
+    def chosen(job) -> float:
+        return job(spark, data_dir).where("chosen").first()["test_accuracy"]
+
+    jobs = {
+        "forest_grid_search": lambda: chosen(forest_grid_search),
+        "kernel_svc_search": lambda: chosen(kernel_svc_search),
+        "linear_svc": lambda: chosen(linear_svc),
+        "knn": lambda: knn_sweep(spark, data_dir, rows=rows).where("best").first()["accuracy"],
+        "gaussian_nb": lambda: _accuracy(NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian").fit(train), test),
+        "tree_classifier": lambda: _accuracy(tree.fit(train), test),
+        "logistic_classifier": lambda: logistic_classifier(spark, data_dir).first()["test_accuracy"],
+    }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        acc = dict(zip(jobs, pool.map(lambda job: float(job()), jobs.values())))
     data.unpersist()
-    for name, job in (("forest_grid_search", forest_grid_search), ("linear_svc", linear_svc),
-                      ("kernel_svc_search", kernel_svc_search)):
-        acc[name] = float(job(spark, data_dir).where("chosen").first()["test_accuracy"])
     ranked = sorted(acc.items(), key=lambda kv: -kv[1])
     return spark.createDataFrame([(m, a, i + 1) for i, (m, a) in enumerate(ranked)],
                                  "model string, accuracy double, rank int")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +125,8 @@ def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_path(spark: SparkSession, data_dir: str, causal: bool) -> str:
-    return output_dir(spark, data_dir, "features", "causal" if causal else "standard")
+    """A new folder on every call, so a table that is still being read is never replaced."""
+    return output_dir(spark, data_dir, "features", "causal" if causal else "standard", uuid4().hex)
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, causal: bool = False,
@@ -133,10 +137,9 @@ def write_feature_table(spark: SparkSession, data_dir: str, causal: bool = False
     features are causal, so training and scoring jobs can refuse a table built
     with look-ahead.
     """
-    own = out is None
     out = out or feature_table_path(spark, data_dir, causal)
     table = feat.build_features(load_bars(spark, data_dir), causal=causal)
-    write_table(table, out, fmt, mode="overwrite" if own else "errorifexists")
+    write_table(table, out, fmt)
     write_manifest(spark, out + "_manifest", {
         "causal": causal,
         "columns": CAUSAL_TABLE_COLUMNS if causal else FEATURE_TABLE_COLUMNS,
@@ -171,16 +174,19 @@ def stored_feature_rows(spark: SparkSession, data_dir: str, causal: bool = False
     return spark.read.parquet(write_feature_table(spark, data_dir, causal=causal))
 
 
-def labelled_causal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Causal features with next-bar labels attached; each symbol's last bar left out.
+def labelled_causal_rows(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
+    """Causal features with next-bar labels and that bar's time; each symbol's last bar left out.
 
     The labels come from the same window pass: the causal features never
-    look ahead, the labels are the only forward-looking columns.
+    look ahead, the labels are the only forward-looking columns.  Bars after ``until`` are as if
+    they had not happened yet.
     """
     bars = load_bars(spark, data_dir)
+    if until is not None:
+        bars = bars.where(F.col("ts") <= F.lit(until).cast("timestamp_ntz"))
     frame = feat.feature_frame(bars, causal=True)
     w = series_window()
-    labelled = frame.select("*", F.lead("close", 1).over(w).alias("target_close"))
+    labelled = frame.select("*", F.lead("close", 1).over(w).alias("target_close"), F.lead("ts", 1).over(w).alias("target_ts"))
     labelled = labelled.withColumn(
         "target_movement", F.when(F.col("target_close") > F.col("close"), 1).otherwise(0))
     return feat.drop_incomplete(labelled)

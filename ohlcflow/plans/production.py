@@ -14,10 +14,14 @@ from __future__ import annotations
 import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +29,12 @@ from pyspark.sql import functions as F
 from ohlcflow.functions.columns import direction_label, right_sized
 from ohlcflow.models.persist import load_model, newest_model, save_model
 from ohlcflow.models.stages import PlattCalibrationModel, PopulationScaler
-from ohlcflow.models.svc import SupportVectorClassifier
+from ohlcflow.models.svc import SvcSearch, search_svc
 from ohlcflow.operators import splits
 from ohlcflow.operators.metrics import classification_report
 from ohlcflow.operators.profile import equal_width_histogram
-from ohlcflow.plans.features import labelled_causal_rows
+from ohlcflow.plans.bars import load_bars
+from ohlcflow.plans.features import feature_rows, labelled_causal_rows
 from ohlcflow.schema import CLF_FEATURES, REG_FEATURES
 from ohlcflow.session import output_dir, output_pattern
 from ohlcflow.sources.store import materialize
@@ -44,9 +49,28 @@ SVC_CANDIDATES = 10
 SVC_FOLDS = 3
 SEED = 42
 
+PRICE_MANIFEST = {"features": REG_FEATURES, "label": "target_close", "causal": True}
+DIRECTION_MANIFEST = {"features": CLF_FEATURES, "label": "target_movement", "causal": True}
 
-def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_dir(spark, data_dir, "models", name)
+
+def save_version(spark: SparkSession, data_dir: str, name: str, model: PipelineModel, manifest: dict) -> PipelineModel:
+    """Save a model in a folder of its own, beside its earlier versions, and return it as loaded from there.
+
+    The manifest is written last and makes the version the current one, for this and every later
+    process with the same work folder; versions that other jobs are reading stay as they are.
+    """
+    path = output_dir(spark, data_dir, "models", name, uuid4().hex)
+    save_model(spark, model, path, manifest)
+    _FITTED[output_dir(spark, data_dir, name)] = model, path
+    return load_model(spark, path)[0]
+
+
+def current_model(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, dict]:
+    """The version saved last by any process, with its manifest; an error if there is none."""
+    path = newest_model(spark, output_pattern(spark, data_dir, "models", name, "*"))
+    if path is None:
+        raise LookupError(f"no saved model {name!r} for {data_dir}: train it first")
+    return load_model(spark, path)
 
 
 _WRITTEN: set[str] = set()
@@ -79,9 +103,9 @@ def price_pipeline() -> Pipeline:
     ])
 
 
-# Models fitted in this process, by storage path: the round-trip check compares
+# Models fitted in this process with their storage paths: the round-trip check compares
 # them with their reloaded copies.
-_FITTED: dict[str, PipelineModel] = {}
+_FITTED: dict[str, tuple[PipelineModel, str]] = {}
 
 
 def price_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +116,15 @@ def direction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_split(labelled_rows(spark, data_dir), KEY, "target_movement", 0.2, SEED)
 
 
+def fit_price_model(train: DataFrame) -> PipelineModel:
+    """Scaler and boosted trees for the next close, fitted to the given rows alone."""
+    train = right_sized(train, train.count()).persist()
+    try:
+        return price_pipeline().fit(train)
+    finally:
+        train.unpersist()
+
+
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the next-close model; return its predictions on the held-out rows.
 
@@ -99,66 +132,16 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     exactly what later scoring jobs will produce.
     """
     rows = price_split(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    train = right_sized(train, train.count()).persist()
-    model = price_pipeline().fit(train)
-    train.unpersist()
-    path = model_path(spark, data_dir, PRICE)
-    _FITTED[path] = model
-    save_model(spark, model, path, {"features": REG_FEATURES, "label": "target_close", "causal": True,
-                                    "split": "random 80/20 seed 42"}, overwrite=True)
-    loaded, _ = load_model(spark, path)
+    model = fit_price_model(rows.where(F.col("split") == "train"))
+    loaded = save_version(spark, data_dir, PRICE, model, {**PRICE_MANIFEST, "split": "random 80/20 seed 42"})
     return loaded.transform(rows.where(F.col("split") == "test")).select(*KEY, "target_close", "predicted_close")
 
 
-def _direction_inputs(train: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    scaler = PopulationScaler(inputCols=CLF_FEATURES, suffix="_zd").fit(train)
-    prep = PipelineModel([scaler, VectorAssembler(inputCols=[c + "_zd" for c in CLF_FEATURES],
-                                                  outputCol="direction_features")])
-    return prep, prep.transform(train)
-
-
 def svc_candidates() -> list[tuple[float, float, str]]:
     grid = [(c, g, k) for c in SVC_GRID["C"] for g in SVC_GRID["gamma"] for k in SVC_GRID["kernel"]]
     return random.Random(SEED).sample(grid, SVC_CANDIDATES)
 
 
-def _svc(c: float, gamma: float, kernel: str) -> SupportVectorClassifier:
-    return SupportVectorClassifier(featuresCol="direction_features", labelCol="label", C=c, kernel=kernel,
-                                   gamma=gamma, numFeatures=128, seed=SEED)
-
-
-def cross_validate(data: DataFrame, candidates: list, make, folds: int, fold_col: str = "fold",
-                   parallelism: int | None = None) -> tuple[dict, dict]:
-    """Mean fold accuracy per candidate, fits run concurrently as independent Spark jobs.
-
-    ``parallelism`` (default: the session's default parallelism, 4 to 16) is
-    the number of fits in flight; a small fit input runs as one task per
-    optimizer pass, so concurrent fits are what keep the cores busy.
-    Returns the scores and, per candidate, its fold models (for out-of-fold use).
-    """
-    jobs = [(cand, f) for cand in candidates for f in range(folds)]
-    if parallelism is None:
-        parallelism = min(16, max(4, data.sparkSession.sparkContext.defaultParallelism))
-    parallelism = max(1, min(parallelism, len(jobs)))
-
-    def run(job):
-        cand, f = job
-        model = make(*cand).fit(data.where(F.col(fold_col) != f))
-        scored = model.transform(data.where(F.col(fold_col) == f))
-        acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
-        return cand, f, acc, model
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    scores: dict = {}
-    models: dict = {}
-    for cand, f, acc, model in results:
-        scores.setdefault(cand, []).append(acc)
-        models.setdefault(cand, {})[f] = model
-    return {c: sum(v) / len(v) for c, v in scores.items()}, models
-
-
 def platt_scaling(oof: DataFrame) -> tuple[float, float]:
     """Fit p = 1 / (1 + exp(a m + b)) on out-of-fold margins, with a <= 0 (monotone in m)."""
     from pyspark.ml.linalg import Matrices
@@ -168,61 +151,51 @@ def platt_scaling(oof: DataFrame) -> tuple[float, float]:
     return -float(model.coefficients[0]), -float(model.intercept)
 
 
+def fit_direction_model(train: DataFrame) -> tuple[PipelineModel, SvcSearch]:
+    """Scaler, best support-vector classifier and calibration, chosen and fitted on the given rows alone.
+
+    The rows hold both classes.  Probabilities are calibrated on margins of rows that the fold's
+    model had not seen.
+    """
+    scaler = PopulationScaler(inputCols=CLF_FEATURES, suffix="_zd").fit(train)
+    prep = PipelineModel([scaler, VectorAssembler(inputCols=[c + "_zd" for c in CLF_FEATURES], outputCol="direction_features")])
+    data = splits.kfold(prep.transform(train).withColumn("label", F.col("target_movement").cast("double")),
+                        KEY, SVC_FOLDS, SEED, label="target_movement").select(*KEY, "direction_features", "label", "fold").persist()
+    try:
+        found = search_svc(data, svc_candidates(), SVC_FOLDS, "direction_features", seed=SEED)
+        oof = [model.transform(data.where(F.col("fold") == f)).select(vector_to_array("rawPrediction")[1].alias("margin"), "label")
+               for f, model in found.fold_models.items()]
+        a, b = platt_scaling(reduce(DataFrame.unionByName, oof))
+    finally:
+        data.unpersist()
+    calibration = PlattCalibrationModel(inputCol="rawPrediction", outputCol="p_up", marginCol="margin", a=a, b=b)
+    return PipelineModel([*prep.stages, found.model, calibration]), found
+
+
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search over SVC candidates with stratified 3-fold CV; refit, calibrate, save.
 
     Returns one row per tried candidate with its mean CV accuracy; the chosen
     one also carries its accuracy on the held-out rows, scored by the saved
-    and reloaded model.
+    and reloaded model.  The manifest records all of these scores.
     """
     rows = direction_split(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    prep, prepared = _direction_inputs(train)
-    prepared = splits.kfold(prepared.withColumn("label", F.col("target_movement").cast("double")),
-                            KEY, SVC_FOLDS, SEED, label="target_movement")
-    prepared = prepared.select(*KEY, "direction_features", "label", "fold")
-    prepared = right_sized(prepared, prepared.count()).persist()
-    cands = svc_candidates()
-    # A linear kernel ignores gamma: fit each (C, linear) once and share the score.
-    fit_keys = sorted({(c, g if k == "rbf" else None, k) for c, g, k in cands}, key=str)
-    scores, fold_models = cross_validate(prepared, fit_keys,
-                                         lambda c, g, k: _svc(c, g if g is not None else 0.0, k), SVC_FOLDS)
-
-    def key_of(cand):
-        c, g, k = cand
-        return (c, g if k == "rbf" else None, k)
-
-    ranked = sorted(cands, key=lambda cand: -scores[key_of(cand)])
-    best = ranked[0]
-    bk = key_of(best)
-    final_svc = _svc(best[0], best[1], best[2]).fit(prepared)
-    oof = None
-    for f, m in fold_models[bk].items():
-        part = m.transform(prepared.where(F.col("fold") == f)).select(
-            F.col("rawPrediction"), "label")
-        oof = part if oof is None else oof.unionByName(part)
-    from pyspark.ml.functions import vector_to_array
-    a, b = platt_scaling(oof.select(vector_to_array("rawPrediction")[1].alias("margin"), "label"))
-    final = PipelineModel([*prep.stages, *final_svc.stages,
-                           PlattCalibrationModel(inputCol="rawPrediction", outputCol="p_up", marginCol="margin",
-                                                 a=a, b=b)])
-    path = model_path(spark, data_dir, DIRECTION)
-    _FITTED[path] = final
-    save_model(spark, final, path, {"features": CLF_FEATURES, "label": "target_movement", "causal": True,
-                                    "candidate": {"C": best[0], "gamma": best[1], "kernel": best[2]},
-                                    "platt": {"a": a, "b": b}, "split": "stratified 80/20 seed 42"},
-               overwrite=True)
-    prepared.unpersist()
-    loaded, _ = load_model(spark, path)
-    test = rows.where(F.col("split") == "test").withColumn("label", F.col("target_movement").cast("double"))
-    test_acc = loaded.transform(test).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
-    out = [(float(c), float(g), k, float(scores[key_of((c, g, k))]), (c, g, k) == best,
-            float(test_acc) if (c, g, k) == best else None) for c, g, k in cands]
+    model, found = fit_direction_model(rows.where(F.col("split") == "train"))
+    loaded = save_version(spark, data_dir, DIRECTION, model,
+                          {**DIRECTION_MANIFEST, **searched(found), "split": "stratified 80/20 seed 42"})
+    test = rows.where(F.col("split") == "test")
+    test_acc = loaded.transform(test).agg(F.avg((F.col("prediction") == F.col("target_movement")).cast("double"))).first()[0]
+    out = [(*x, score, x == found.best, test_acc if x == found.best else None) for x, score in found.scores.items()]
     return spark.createDataFrame(out, "c double, gamma double, kernel string, cv_accuracy double, "
                                       "chosen boolean, test_accuracy double")
 
 
+def searched(found: SvcSearch) -> dict:
+    """What a manifest records of a search: the choice and every candidate's score."""
+    return {"candidate": dict(zip(("C", "gamma", "kernel"), found.best)),
+            "candidates": [{"C": c, "gamma": g, "kernel": k, "cv_accuracy": score} for (c, g, k), score in found.scores.items()]}
+
+
 def production_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
     """The saved price and direction models for ``data_dir``, training the missing ones.
 
@@ -232,14 +205,11 @@ def production_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel
     """
     trainers = {PRICE: train_price_model, DIRECTION: train_direction_model}
 
-    def saved(name: str) -> str | None:
-        return newest_model(spark, output_pattern(spark, data_dir, "models", name))
-
-    missing = [name for name in trainers if not saved(name)]
+    missing = [name for name in trainers if not newest_model(spark, output_pattern(spark, data_dir, "models", name, "*"))]
     if missing:
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             list(pool.map(lambda name: trainers[name](spark, data_dir).count(), missing))
-    return load_model(spark, saved(PRICE))[0], load_model(spark, saved(DIRECTION))[0]
+    return current_model(spark, data_dir, PRICE)[0], current_model(spark, data_dir, DIRECTION)[0]
 
 
 def score(features: DataFrame, price: PipelineModel, direction: PipelineModel, keep: list[str]) -> DataFrame:
@@ -252,6 +222,53 @@ def score(features: DataFrame, price: PipelineModel, direction: PipelineModel, k
                     direction_label("prediction").alias("direction"), "margin", "p_up")
 
 
+def train_models_until_yesterday(spark: SparkSession, data_dir: str, hours: int = 24) -> datetime:
+    """Train and save both models on the bars up to ``hours`` before the newest one; return that time.
+
+    Both are trained on the training rows of their usual splits.  Their manifests record the time,
+    so a later process knows which bars they have not seen.
+    """
+    until = load_bars(spark, data_dir).agg(F.max("ts")).first()[0]
+    if until is None:
+        raise ValueError(f"no bars in {data_dir}")
+    until -= timedelta(hours=hours)
+    rows = materialize(labelled_causal_rows(spark, data_dir, until), output_dir(spark, data_dir, "labelled_until", uuid4().hex))
+    about = {"trained_to": until.isoformat()}
+
+    def price() -> None:
+        train = splits.random_split(rows, KEY, 0.2, SEED).where(F.col("split") == "train")
+        save_version(spark, data_dir, f"{PRICE}_until", fit_price_model(train), {**PRICE_MANIFEST, **about})
+
+    def direction() -> None:
+        train = splits.stratified_split(rows, KEY, "target_movement", 0.2, SEED).where(F.col("split") == "train")
+        model, found = fit_direction_model(train)
+        save_version(spark, data_dir, f"{DIRECTION}_until", model, {**DIRECTION_MANIFEST, **searched(found), **about})
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for job in [pool.submit(price), pool.submit(direction)]:
+            job.result()
+    return until
+
+
+def forecast_unseen_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for the bars that came after the saved models were trained.
+
+    Trains nothing: the models are those that ``train_models_until_yesterday`` saved last, in this
+    process or another one, and a missing one is a LookupError.
+    """
+    price, about = current_model(spark, data_dir, f"{PRICE}_until")
+    direction, _ = current_model(spark, data_dir, f"{DIRECTION}_until")
+    unseen = F.col("ts") > F.lit(about["trained_to"]).cast("timestamp_ntz")
+    feats = feature_rows(spark, data_dir, causal=True).where(unseen)
+    return score(feats, price, direction, KEY).select(*KEY, "predicted_close", "predicted_movement", "direction")
+
+
+def train_then_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's two jobs in a row: train on the bars up to a day ago, then forecast the rest from the saved models."""
+    train_models_until_yesterday(spark, data_dir)
+    return forecast_unseen_bars(spark, data_dir)
+
+
 def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch scoring of every causal feature row (newest bar included) with the saved models."""
     from ohlcflow.plans.features import prepare_causal_features
@@ -355,7 +372,6 @@ def latest_forecasts(spark: SparkSession, data_dir: str, lookback: int = 100) ->
     """One forecast per symbol from causal features of its newest ``lookback`` bars alone."""
     from ohlcflow.operators.features import build_features
     from ohlcflow.operators.series import newest_bars
-    from ohlcflow.plans.bars import load_bars
     price, direction = production_models(spark, data_dir)
     recent = newest_bars(load_bars(spark, data_dir), lookback)
     feats = build_features(recent, causal=True, carry=("recency",)).where(F.col("recency") == 1)
@@ -396,13 +412,12 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from ohlcflow.plans.features import prepare_causal_features
     for name, trainer in ((PRICE, train_price_model), (DIRECTION, train_direction_model)):
-        if model_path(spark, data_dir, name) not in _FITTED:
+        if output_dir(spark, data_dir, name) not in _FITTED:
             trainer(spark, data_dir)
     feats = prepare_causal_features(spark, data_dir)
     checks = []
     for name in (PRICE, DIRECTION):
-        path = model_path(spark, data_dir, name)
-        fitted = _FITTED[path]
+        fitted, path = _FITTED[output_dir(spark, data_dir, name)]
         reloaded = PipelineModel.read().session(spark.newSession()).load(path)
         cols = ["predicted_close"] if name == PRICE else ["prediction", "p_up"]
         a = fitted.transform(feats).select(*KEY, *[F.col(c).alias(f"a_{c}") for c in cols])

@@ -72,7 +72,9 @@ def full_correlation_matrix_table(spark: SparkSession, data_dir: str) -> DataFra
     rows = feature_rows(spark, data_dir).join(regimes, ["symbol", "ts"]).select(columns)
     values = VectorAssembler(inputCols=columns, outputCol="values", handleInvalid="skip").transform(rows).select("values")
     matrix = Correlation.corr(values, "values").first()[0].toArray()
-    return spark.createDataFrame([(x, y, None if isnan(r) else float(r)) for x, line in zip(columns, matrix)
+    # a constant column correlates with nothing, itself included
+    constant = {x for k, x in enumerate(columns) if all(isnan(r) for j, r in enumerate(matrix[k]) if j != k)}
+    return spark.createDataFrame([(x, y, None if isnan(r) or x in constant else float(r)) for x, line in zip(columns, matrix)
                                   for y, r in zip(columns, line)], "x string, y string, corr double")
 
 

@@ -122,15 +122,52 @@ def test_exact_neighbours_match_brute_force(spark):
         assert list(zip(got.n_symbol, got.n_ts)) == [keys[j] for j in exp]
 
 
-def test_first_trees_vote_as_a_forest_of_their_own(spark):
+def test_one_deep_forest_stands_for_smaller_and_shallower_ones(spark, tmp_path):
     from pyspark.ml.classification import RandomForestClassifier
-    from ohlcflow.plans.experiments import first_trees
-    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(
-        [(float(i % 7), float(i % 5), float(i % 7 + i % 5 > 5)) for i in range(60)], "a double, b double, label double"))
-    forest = RandomForestClassifier(numTrees=6, maxDepth=3, seed=1).fit(rows)
-    votes = [r["rawPrediction"].toArray() for r in first_trees(forest, 2).transform(rows).collect()]
-    trees = [[t.predictRaw(r["features"]).toArray() for r in rows.collect()] for t in forest.trees[:2]]
-    assert all(abs(v - a / a.sum() - b / b.sum()).max() < 1e-12 for v, a, b in zip(votes, *trees))
+    from ohlcflow.models.forests import ForestNodes, nested_accuracy
+    rng = np.random.default_rng(2)
+    data = [(float(a), float(b), float(a * b + rng.normal() > 0), int(k % 2)) for k, (a, b) in enumerate(rng.normal(size=(300, 2)))]
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(data, "a double, b double, label double, fold int"))
+    forest = RandomForestClassifier(numTrees=7, maxDepth=9, seed=1).fit(rows)
+    nodes = ForestNodes.of(spark, forest, str(tmp_path / "forest"))
+    found = nested_accuracy(rows, {("all", 0): nodes, ("all", 1): nodes}, [0, 2, 9], [1, 4, 7])
+    votes = np.array([[t.predictRaw(r["features"]).toArray() for t in forest.trees] for r in rows.collect()])
+    shares = votes[:, :, 1] / votes.sum(axis=2)
+    label = np.array([r[2] > 0 for r in data])
+    for trees in (1, 4, 7):
+        assert found["all", 9, trees] == pytest.approx(((shares[:, :trees].sum(axis=1) > trees / 2) == label).mean())
+    spark_own = forest.transform(rows).where("prediction = label").count() / len(data)
+    assert found["all", 9, 7] == pytest.approx(spark_own)
+    # cut off at its root, a tree says what most of its sample was
+    assert found["all", 0, 1] in (pytest.approx(label.mean()), pytest.approx(1 - label.mean()))
+
+
+@pytest.mark.parametrize("epsilon", [None, 0.1])
+@pytest.mark.parametrize("gamma", [None, 0.2])
+def test_margin_fits_are_optimal(spark, epsilon, gamma):
+    """The dual problem bounds the cost from below: a small gap proves that little is left to gain."""
+    from ohlcflow.models.margins import MarginFit, fit_margins, kernel_map, margin_rows
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(800, 4))
+    y = x[:, 0] * x[:, 1] + 0.5 * x[:, 2] + rng.normal(size=800) * 0.5
+    y = (y > 0).astype(float) if epsilon is None else 100 * y + 3000
+    data = VectorAssembler(inputCols=list("abcd"), outputCol="f").transform(
+        spark.createDataFrame([(*map(float, row), float(v), k % 3) for k, (row, v) in enumerate(zip(x, y))],
+                              "a double, b double, c double, d double, y double, fold int")).repartition(3)
+    fits = [MarginFit(1.0, gamma), MarginFit(1.0, gamma, without=1)]
+    found = fit_margins(margin_rows(data, "f", "y", "fold"), fits, epsilon)
+    for fit in fits:
+        mine = np.arange(800) % 3 != (-1 if fit.without is None else fit.without)
+        z, w = kernel_map(x, gamma, 128, 42)[mine], found[fit]
+        target = y[mine] if epsilon is not None else 2 * y[mine] - 1
+        error = np.abs(target - z @ w) - epsilon if epsilon is not None else 1 - target * (z @ w)
+        sign = np.sign(target - z @ w) if epsilon is not None else target
+        cost = np.maximum(error, 0).sum() + (w[:-1] ** 2).sum() / 2
+        width = max(0.02, 0.1 * np.maximum(error, 0).mean())
+        force = sign * np.clip(error / width + 0.5, 0, 1)
+        bound = force @ target - (epsilon or 0) * np.abs(force).sum() - ((force @ z)[:-1] ** 2).sum() / 2 - force.sum() * w[-1]
+        assert bound <= cost * 1.001 and cost - bound < 0.01 * cost
 
 
 def test_the_newest_complete_model_of_any_run_is_found(spark, tmp_path):
