@@ -46,7 +46,7 @@ def plan_mix(docs: DataFrame, size: str = "size", key: str = "doc_id", source: s
 
     Returns ``key``, size, source, source_size, target, taken (words, repeats counted; the one
     document that meets the target's end gives a part) and positions, one for every use.
-    Null sizes count as 0; a document without words is never taken.  Rows that repeat a key are
+    Null sizes count as 0; a document without words is never taken, nor is a source without any.  Rows that repeat a key are
     documents of their own.
     """
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
@@ -57,7 +57,7 @@ def plan_mix(docs: DataFrame, size: str = "size", key: str = "doc_id", source: s
     targets = targets.select(group.alias("_group"), "source_size", "target", "_start")
     planned = running_totals(rows.withColumn("_group", group), "_group", "_key", F.col("size"), "_before")
     planned = planned.join(targets, "_group")
-    whole = F.floor(F.col("target") / F.col("source_size"))
+    whole = F.floor(F.try_divide("target", "source_size"))
     rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
     planned = (planned.withColumn("_whole", F.coalesce(whole, F.lit(0)).cast("int"))
