@@ -155,36 +155,27 @@ def pca_projection(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     return out
 
 
-def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -> DataFrame:
-    """Within-cluster inertia for k = 1..10 on the standardized training rows, with sizes and centres.
+def kmeans_elbow(spark: SparkSession, data_dir: str, ks=range(1, 11)) -> DataFrame:
+    """Clusters of the standardized training rows for every k, with their sizes, centres and inertia.
 
-    k = 1 is the mean and n times the total population variance; larger k use
-    Spark's k-means run to convergence, and the reported centres and inertia
-    are recomputed from the final assignment in one aggregation.
+    Each k is clustered from Spark's random start and from the centres of the k before it plus the
+    point farthest from them; the better result counts, so inertia never rises with k.
     """
-    rows = time_split(spark, data_dir)
-    prep, data = standardized(rows, CLF_FEATURES)
-    train = data.where(F.col("split") == "train").select("features", *_z(CLF_FEATURES)).persist()
-    zc = _z(CLF_FEATURES)
-    out = []
+    from ohlcflow.models.clusters import refine_centres
+    _, data = standardized(time_split(spark, data_dir), CLF_FEATURES)
+    train = data.where(F.col("split") == "train").select("features")
+    train = right_sized(train, train.count()).persist()
+    points = train.select(vector_to_array("features").alias("x")).persist()
+    out, best = [], None
     for k in ks:
-        if k == 1:
-            assigned = train.withColumn("cluster", F.lit(0))
-        else:
-            model = KMeans(k=k, seed=SEED, maxIter=300, tol=0.0, featuresCol="features",
-                           predictionCol="cluster").fit(train)
-            assigned = model.transform(train)
-        cent = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
-                                               *[F.avg(c).alias(c) for c in zc])
-        sq = None
-        # at most k rows, so every task gets all centres
-        j = assigned.join(F.broadcast(cent.select("cluster", *[F.col(c).alias(f"_c_{c}") for c in zc])), "cluster")
-        for c in zc:
-            d = (F.col(c) - F.col(f"_c_{c}")) * (F.col(c) - F.col(f"_c_{c}"))
-            sq = d if sq is None else sq + d
-        inertia = j.agg(F.sum(sq)).collect()[0][0]
-        for r in cent.collect():
-            out.append((k, int(r["cluster"]), int(r["size"]), [float(r[c]) for c in zc], float(inertia)))
+        starts = [np.zeros((1, len(CLF_FEATURES)))] if k == 1 else [
+            np.array(KMeans(k=k, seed=SEED, maxIter=300, tol=0.0, featuresCol="features").fit(train).clusterCenters())]
+        if best is not None:
+            starts.append(np.vstack([best.centres, best.farthest]))
+        # rows that are all alike fill fewer clusters than asked for
+        best = min((refine_centres(points, start) for start in starts), key=lambda found: (found.inertia, -len(found.centres)))
+        out += [(k, c, int(size), centre.tolist(), best.inertia) for c, (size, centre) in enumerate(zip(best.sizes, best.centres))]
+    points.unpersist()
     train.unpersist()
     return spark.createDataFrame(out, "k int, cluster int, size bigint, centre array<double>, inertia double")
 

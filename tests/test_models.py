@@ -180,3 +180,23 @@ def test_the_newest_complete_model_of_any_run_is_found(spark, tmp_path):
         time.sleep(1.1)
     assembler.write().save(f"{tmp_path}/run-c/price")
     assert load_model(spark, newest_model(spark, pattern))[1] == {"run": "run-a"}
+
+
+def test_centres_settle_and_never_get_worse(spark):
+    from ohlcflow.models.clusters import refine_centres
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, 0.3, size=(60, 2)) for c in ((0, 0), (5, 0), (0, 5), (9, 9))])
+    points = spark.createDataFrame([(row.tolist(),) for row in x], "x array<double>").repartition(3).persist()
+    found, before = None, np.inf
+    for k in range(1, 6):
+        found = refine_centres(points, np.zeros((1, 2)) if found is None else np.vstack([found.centres, found.farthest]))
+        distance = ((x[:, None] - found.centres) ** 2).sum(axis=2)
+        nearest = distance.argmin(axis=1)
+        assert len(found.centres) == k and found.sizes.tolist() == np.bincount(nearest, minlength=k).tolist()
+        np.testing.assert_allclose(found.centres, [x[nearest == c].mean(axis=0) for c in range(k)])
+        assert found.inertia == pytest.approx(distance.min(axis=1).sum()) and found.inertia < before
+        before = found.inertia
+    # an empty cluster starts anew, and equal points fill one cluster only
+    assert len(refine_centres(points, np.array([[0.0, 0.0], [900.0, 900.0]])).centres) == 2
+    same = spark.createDataFrame([([1.0, 1.0],)] * 5, "x array<double>")
+    assert refine_centres(same, np.array([[1.0, 1.0], [2.0, 2.0]])).sizes.tolist() == [5]
