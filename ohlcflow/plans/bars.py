@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ohlcflow.session import output_dir
 from ohlcflow.sources import bars as bar_source
+from ohlcflow.sources.store import materialize
 from ohlcflow.sources.tables import read_table, table_path
 
 
@@ -15,8 +19,8 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw bar rows -> one valid bar per symbol and hour, later corrections applied."""
-    return load_bars(spark, data_dir)
+    """Raw bar rows -> the written table of one valid bar per symbol and hour, later corrections applied."""
+    return materialize(load_bars(spark, data_dir), output_dir(spark, data_dir, "bars", uuid4().hex))
 
 
 def quarantined_bar_rows(spark: SparkSession, data_dir: str) -> DataFrame:

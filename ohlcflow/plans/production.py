@@ -270,11 +270,12 @@ def train_then_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch scoring of every causal feature row (newest bar included) with the saved models."""
+    """Score every causal feature row (newest bar included) with the saved models; write and return the scores."""
     from ohlcflow.plans.features import prepare_causal_features
     price, direction = production_models(spark, data_dir)
     feats = prepare_causal_features(spark, data_dir)
-    return score(feats, price, direction, KEY).select(*KEY, "predicted_close", "predicted_movement", "direction")
+    scores = score(feats, price, direction, KEY).select(*KEY, "predicted_close", "predicted_movement", "direction")
+    return materialize(scores, output_dir(spark, data_dir, "scores", uuid4().hex))
 
 
 def direction_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:

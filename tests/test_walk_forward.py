@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 
 from ohlcflow.plans import production, walk_forward
+from ohlcflow.plans.bars import clean_bar_table
 from ohlcflow.plans.features import labelled_causal_rows, prepare_causal_features, prepare_features
+from ohlcflow.session import output_pattern
 
 START = dt.datetime(2024, 1, 1)
 
@@ -98,3 +100,27 @@ def test_a_table_survives_the_next_one(spark, tmp_path):
     first = prepare_features(spark, data_dir)
     prepare_features(spark, data_dir)
     assert first.count() == 80 + 64 + 30 - 3 * 26
+
+
+def test_scores_are_written_and_replayed_against_the_next_bar(spark, tmp_path, few_trees):
+    data_dir = _write_bars(tmp_path / "bars")
+    scores = production.score_feature_rows(spark, data_dir).toPandas().sort_values(["symbol", "ts"])
+    written = spark.read.parquet(output_pattern(spark, data_dir, "scores", "*")).toPandas().sort_values(["symbol", "ts"])
+    pd.testing.assert_frame_equal(scores.reset_index(drop=True), written.reset_index(drop=True))
+    bars = clean_bar_table(spark, data_dir).toPandas()
+    assert len(spark.read.parquet(output_pattern(spark, data_dir, "bars", "*")).toPandas()) == len(bars) == 80 + 64 + 30
+    bars = bars.set_index(["symbol", "ts"])
+    wanted = {}
+    for symbol, own in scores.groupby("symbol"):
+        own = own.reset_index(drop=True)
+        for p in range(25, len(own) - 1):
+            now, after = bars.loc[symbol, own.ts[p]], bars.loc[symbol, own.ts[p + 1]]
+            up_bar, up_close, said = after.close > after.open, after.close > now.close, own.predicted_movement[p]
+            wanted[symbol, own.ts[p + 1]] = (own.predicted_close[p], after.close, said, up_bar, up_close, said == up_bar, said == up_close)
+    found = {(r.symbol, r.ts): (r.predicted_close, r.actual_close, r.predicted_movement, r.actual_bar_movement, r.actual_close_movement,
+                                r.correct_bar, r.correct_close) for r in production.backtest(spark, data_dir).toPandas().itertuples()}
+    assert found == wanted and wanted
+    summary = {r["symbol"]: r for r in production.backtest_summary(spark, data_dir).collect()}
+    own = [v for (symbol, _), v in wanted.items() if symbol == "AAA"]
+    assert summary["AAA"]["n"] == len(own) and summary["AAA"]["hit_rate_close"] == pytest.approx(np.mean([v[6] for v in own]))
+    assert summary["AAA"]["mae"] == pytest.approx(np.mean([abs(v[0] - v[1]) for v in own]))
