@@ -14,6 +14,7 @@ from ohlcflow.llm.texts import WORD_PATTERN
 from ohlcflow.session import output_dir, work_dir
 
 SHARDS = 16
+DUE = "_due_position"  # when in the run (0 to 1) a use of a document is due
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their targets, in training order.
 
-    The column ``position`` says when in the run (0 to 1) each use of a document is due.
+    A column named ``DUE`` says when in the run each use of a document is due.
     Documents are taken whole: the one that meets the end of a source's target is used once more
     if half of it or more is still wanted.
     """
@@ -51,13 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     uses = F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
     plan = (plan_mix(sizes).where("taken > 0").select(F.col("doc_id").alias("_id"), uses.alias("_uses"))
             .groupBy("_id").agg(F.max("_uses").alias("_uses")))
-    used = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).select(*(docs[c] for c in docs.columns), F.explode("_uses").alias("position"))
-    return used.orderBy("position")
+    used = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).select(*(docs[c] for c in docs.columns), F.explode("_uses").alias(DUE))
+    return used.orderBy(DUE)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every document its shard and its slot there, in training order."""
-    return assign_shards(docs, SHARDS, position="position").drop("position")
+    return assign_shards(docs, SHARDS, position=DUE).drop(DUE)
 
 
 STAGES = [
