@@ -152,7 +152,7 @@ def test_shards_keep_the_training_order(spark):
     rows = [(k, _prose(random.Random(k), 20), "abc"[k % 3]) for k in range(300)]
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").checkpoint()
     placed = corpus_pipeline.shard_documents(spark, mixed, "").toPandas()
-    due = mixed.toPandas().sort_values("position")
+    due = mixed.toPandas().sort_values(corpus_pipeline.DUE)
     assert len(placed) == len(due) and due.doc_id.duplicated().any()
     for _, own in placed.groupby("shard"):
         own = own.sort_values("slot")
