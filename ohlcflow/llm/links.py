@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ohlcflow.llm.components import connected_components
 
+_WORDS = 16  # 64-bit words of parities a node
+
 
 def _similar(threshold: float):
     def sets(column: pa.ListArray) -> list[np.ndarray]:
@@ -48,6 +50,30 @@ def _estimate(threshold: float) -> Column:
     return F.when(size == 0, True).otherwise(same / (size / 4) >= threshold - spread)
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every shingle set, which of ``64 * _WORDS`` hash cells hold an odd number of its shingles."""
+    cells = 64 * _WORDS
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            sets, rows = part.column("shingles"), part.num_rows
+            owner = np.repeat(np.arange(rows), pc.list_value_length(sets).to_numpy(zero_copy_only=False))
+            held = np.bincount(owner * cells + (sets.flatten().to_numpy() & (cells - 1)), minlength=rows * cells)
+            packed = np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+            offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * _WORDS)
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(packed))], names=["node", "parity"])
+
+
+def _near_enough(threshold: float) -> Column:
+    """Whether the parities of a pair leave a link possible; this never refuses a true link.
+
+    A cell whose parity differs holds at least one shingle that only one of the two sets has, and
+    similar sets differ in at most (1 - threshold) / (1 + threshold) of their sizes together.
+    """
+    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("its_parity")[k])) for k in range(_WORDS)), F.lit(0))
+    return differing <= (1 - threshold) / (1 + threshold) * (F.col("size") + F.col("its_size")) + 1e-6
+
+
 def confirmed(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose signatures and then whole shingle sets agree to ``threshold``.
 
@@ -87,12 +113,15 @@ def bucket_components(members: DataFrame, nodes: DataFrame, threshold: float = 0
     bucket are compared with one of them, another in each round, unless they are already
     connected.  What is then still unconnected within a bucket is compared pair by pair, so every
     link counts, while a bucket of thousands of copies costs one comparison for each of them.
+    These last comparisons look at 128 bytes a node; only pairs that may be links by them meet
+    with their whole sets.
     Returns (node, component) as ``connected_components`` does.
     """
     nodes = linkable(nodes.checkpoint(), threshold)
     members = members.join(nodes.select("node", "size", "shared"), "node").checkpoint()
     known = (members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-             .join(nodes.select("node", "signature"), "node"))
+             .join(nodes.select("node", "signature"), "node")
+             .join(nodes.select("node", "shingles").mapInArrow(_parities, "node long, parity array<long>"), "node"))
     most = F.least(F.col("shared"), F.col("its_shared"))
     possible = most >= threshold * (F.col("size") + F.col("its_size") - most)
     joined = None
@@ -114,10 +143,11 @@ def bucket_components(members: DataFrame, nodes: DataFrame, threshold: float = 0
             rest = labelled.join(open_ones.select("bucket"), "bucket").join(known, "node")
             other = rest.select("bucket", F.col("node").alias("b"), label.alias("its"), F.col("size").alias("its_size"),
                                 F.col("shared").alias("its_shared"), F.col("buckets").alias("its_buckets"),
-                                F.col("signature").alias("its_signature"))
+                                F.col("signature").alias("its_signature"), F.col("parity").alias("its_parity"))
             # a pair counts in the first of the buckets that it shares
             here = F.col("bucket") == F.array_min(F.array_intersect("buckets", "its_buckets"))
-            pairs = rest.join(other, "bucket").where((label < F.col("its")) & possible & here & _estimate(threshold)).select(F.col("node").alias("a"), "b")
+            pairs = rest.join(other, "bucket").where((label < F.col("its")) & possible & _near_enough(threshold) & _estimate(threshold) & here)
+            pairs = pairs.select(F.col("node").alias("a"), "b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = confirmed(pairs, nodes, threshold)
         # what is known so far is a forest of stars; new links are added to it
