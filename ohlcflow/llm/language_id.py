@@ -94,16 +94,18 @@ def _sized_grams(word: Column) -> Column:
 
 
 def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                  most_docs: int = 10_000, most_grams: int = 20_000) -> LanguageModel:
+                  most_docs: int = 2_500, most_grams: int = 20_000) -> LanguageModel:
     """Learn the languages of labelled documents; rows without a label are left out.
 
-    At most about ``most_docs`` documents, chosen by a hash of their key, are counted, and every
-    language keeps its ``most_grams`` most frequent words and n-grams of each length, so the
-    model that is sent to the executors has a fixed limit for a given number of languages.
+    At most about ``most_docs`` documents of each language, chosen by a hash of their key, are
+    counted, so a rare language is learned from all of its documents.  Every language keeps its
+    ``most_grams`` most frequent words and n-grams of each length, so the model that is sent to
+    the executors has a fixed limit for a given number of languages.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    share = min(1.0, most_docs / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("key", F.lit("languages")), F.lit(1_000_000)) < round(share * 1_000_000))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = F.shiftrightunsigned(F.xxhash64("key", F.lit("languages")), 11) / F.lit(float(1 << 53))
+    sample = rows.join(F.broadcast(sizes), "lang").where(drawn * F.col("size") < most_docs)
     words = (sample.select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     counts = (words.select("lang", F.inline(_sized_grams(F.col("word"))), "n")
