@@ -85,7 +85,7 @@ def _pass(fits: dict[int, tuple[MarginFit, _State]], epsilon: float | None, feat
                 loss, slope, _ = _losses(own, f, state.width, epsilon)
                 _, _, curved = _losses(own, f[:, :1], state.width, epsilon)
                 near = z[curved[:, 0]]
-                new = np.concatenate([[len(own)], loss.sum(axis=0), slope[:, 0] @ z, (near.T @ near).ravel() / state.width])
+                new = np.concatenate([[len(own)], loss.sum(axis=0), slope[:, 0] @ z, (near.T @ near)[np.triu_indices(near.shape[1])] / state.width])
                 sums[k] = sums[k] + new if k in sums else new
         yield pa.RecordBatch.from_pydict({"fit": pa.array(sums.keys(), pa.int32()), "total": pa.array((s.tobytes() for s in sums.values()), pa.binary())})
     return run
@@ -100,14 +100,13 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _totals(parts: DataFrame, partitions: int) -> dict[int, np.ndarray]:
-    """Sums over all partitions, added in several levels, so the driver adds 32 parts at most."""
+    """Sums over all partitions, added by tasks in several levels: the driver gets one row for each fit."""
     while partitions > 32:
         partitions = math.ceil(partitions / 32)
         parts = parts.repartition(partitions).mapInArrow(_added, parts.schema)
-    sums: dict[int, np.ndarray] = {}
-    for row in parts.toLocalIterator() if partitions > 8 else parts.collect():
-        sums[row["fit"]] = sums.get(row["fit"], 0) + np.frombuffer(row["total"])
-    return sums
+    if partitions > 1:
+        parts = parts.repartition(min(partitions, 8), "fit").mapInArrow(_added, parts.schema)
+    return {row["fit"]: np.frombuffer(row["total"]) for row in parts.collect()}
 
 
 def margin_rows(data: DataFrame, features: str, label: str, fold: str | None = None) -> DataFrame:
@@ -141,7 +140,7 @@ def fit_margins(rows: DataFrame, fits: list[MarginFit], epsilon: float | None =
             break
         found = _totals(rows.mapInArrow(_pass(going, epsilon, features, seed), "fit int, total binary"), partitions)
         for k, (fit, state) in going.items():
-            _step(fit, state, found.get(k, np.zeros(1 + len(STEPS) + sizes[fit] * (sizes[fit] + 1))), sharp)
+            _step(fit, state, found.get(k, np.zeros(1 + len(STEPS) + sizes[fit] * (sizes[fit] + 3) // 2)), sharp)
     return {fit: state.weights for fit, state in states.items()}
 
 
@@ -159,7 +158,9 @@ def _step(fit: MarginFit, state: _State, total: np.ndarray, least: float) -> Non
     sharp = max(least, 0.1 * losses[best] / max(1.0, rows))
     if best == 0:
         slope = fit.C * total[:n] + held * state.weights
-        curve = fit.C * total[n:].reshape(n, n) + np.diag(held)
+        curve = np.zeros((n, n))
+        curve[np.triu_indices(n)] = total[n:]  # the lower half mirrors the upper one
+        curve = fit.C * (curve + np.triu(curve, 1).T) + np.diag(held)
         curve[-1, -1] += 1e-6 * max(1.0, np.trace(curve) / n)
         state.direction = -np.linalg.solve(curve, slope)
         gain = -slope @ state.direction / 2
