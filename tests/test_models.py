@@ -205,7 +205,7 @@ def test_centres_settle_and_never_get_worse(spark):
 def test_neighbour_search_shuffles_no_vectors(spark):
     """Only the nearest rows that a task found are shuffled, not every row with every query of its cell."""
     rows = spark.range(400).selectExpr("concat('S', id % 3) symbol", "id ts", "array(cast(id % 20 as double), cast(id % 7 as double)) x", "int(id % 2) label")
-    for probe in (2,):
+    for probe in (None, 2):
         found = neighbours(rows, rows.drop("label"), 3, ["symbol", "ts"], probe=probe)
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "Generate explode" not in plan and "hashpartitioning(cell" not in plan
