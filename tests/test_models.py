@@ -210,3 +210,11 @@ def test_neighbour_search_shuffles_no_vectors(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "Generate explode" not in plan and "hashpartitioning(cell" not in plan
         assert found.count() == 1200 and found.where("rank = 1 and dist > 0").count() == 0
+
+
+def test_neighbours_from_many_blocks_equal_those_from_one(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = spark.createDataFrame([("S", i, rng.normal(size=3).round(1).tolist(), i % 2) for i in range(500)], "symbol string, ts long, x array<double>, label int")
+    whole = neighbours(rows, rows.drop("label"), 20, ["symbol", "ts"]).orderBy("ts", "rank").collect()
+    monkeypatch.setattr("ohlcflow.operators.neighbours.TRAIN_BLOCK", 60)
+    assert neighbours(rows, rows.drop("label"), 20, ["symbol", "ts"]).orderBy("ts", "rank").collect() == whole
