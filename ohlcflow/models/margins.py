@@ -65,7 +65,7 @@ def _losses(y: np.ndarray, f: np.ndarray, width: float, epsilon: float | None):
     return np.where(part < 1, part * part * width / 2, slack), sign * part, (part > 0) & (part < 1)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK):
             part = batch.slice(start, _BLOCK)
@@ -76,7 +76,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 def _pass(fits: dict[int, tuple[MarginFit, _State]], epsilon: float | None, features: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
-        for x, y, fold in _blocks(batches):
+        for x, y, fold in row_blocks(batches):
             maps = {gamma: kernel_map(x, gamma, features, seed) for gamma in {fit.gamma for fit, _ in fits.values()}}
             for k, (fit, state) in fits.items():
                 mine = fold != fit.without if fit.without is not None else slice(None)
@@ -99,7 +99,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"fit": pa.array(sums.keys(), pa.int32()), "total": pa.array((s.tobytes() for s in sums.values()), pa.binary())})
 
 
-def _totals(parts: DataFrame, partitions: int) -> dict[int, np.ndarray]:
+def totals_by_fit(parts: DataFrame, partitions: int) -> dict[int, np.ndarray]:
     """Sums over all partitions, added by tasks in several levels: the driver gets one row for each fit."""
     while partitions > 32:
         partitions = math.ceil(partitions / 32)
@@ -138,7 +138,7 @@ def fit_margins(rows: DataFrame, fits: list[MarginFit], epsilon: float | None =
         going = {k: (fit, states[fit]) for k, fit in enumerate(fits) if states[fit].open}
         if not going:
             break
-        found = _totals(rows.mapInArrow(_pass(going, epsilon, features, seed), "fit int, total binary"), partitions)
+        found = totals_by_fit(rows.mapInArrow(_pass(going, epsilon, features, seed), "fit int, total binary"), partitions)
         for k, (fit, state) in going.items():
             _step(fit, state, found.get(k, np.zeros(1 + len(STEPS) + sizes[fit] * (sizes[fit] + 3) // 2)), sharp)
     return {fit: state.weights for fit, state in states.items()}
@@ -216,7 +216,7 @@ def fold_accuracy(rows: DataFrame, fitted: dict[MarginFit, np.ndarray], seed: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         right, all_ = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
-        for x, y, fold in _blocks(batches):
+        for x, y, fold in row_blocks(batches):
             for k, fit in enumerate(order):
                 mine = fold == fit.without
                 if mine.any():

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ohlcflow.functions.columns import right_sized
 from ohlcflow.models.forests import ForestNodes, nested_accuracy
 from ohlcflow.models.linear import fit_least_squares, fit_least_squares_by, linear_prediction
+from ohlcflow.models.logistic import fit_logistic_folds, logistic_fold_accuracy
 from ohlcflow.models.regression import RadialKernelRegressor
 from ohlcflow.models.stages import PopulationScaler
 from ohlcflow.models.svc import search_svc
@@ -278,18 +279,12 @@ def logistic_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) -> D
 def cross_val_scores(spark: SparkSession, data_dir: str, c: float = 1.0, k: int = 5) -> DataFrame:
     """Five-fold CV accuracy of scaler + logistic regression, the scaler refitted in every fold."""
     rows = splits.kfold(stored_feature_rows(spark, data_dir), KEY, k, SEED)
-    rows = rows.withColumn("label", F.col("target_movement").cast("double")).persist()
-    out = []
-    for f in range(k):
-        fold = rows.withColumn("split", F.when(F.col("fold") == f, "test").otherwise("train"))
-        _, data = standardized(fold, CLF_FEATURES)
-        train = data.where(F.col("split") == "train")
-        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * train.count()),
-                                   maxIter=1000, tol=1e-12, standardization=False).fit(train)
-        r = model.transform(data.where(F.col("split") == "test")).agg(
-            F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")
-        ).collect()[0]
-        out.append((f, int(r["n"]), float(r["a"])))
+    rows = rows.select(*[F.col(name).cast("double") for name in CLF_FEATURES], "fold", F.col("target_movement").cast("double").alias("y")).persist()
+    scalers = [PopulationScaler(inputCols=CLF_FEATURES).fit(rows.where(F.col("fold") != f)) for f in range(k)]
+    scales = [(np.array(s.getOrDefault(s.means)), np.array(s.getOrDefault(s.scales))) for s in scalers]
+    points = rows.select(F.array(*CLF_FEATURES).alias("x"), "y", F.col("fold").cast("int").alias("fold"))
+    found = logistic_fold_accuracy(points, scales, fit_logistic_folds(points, scales, c))
+    out = [(f, *found[f]) for f in range(k)]
     rows.unpersist()
     mean = sum(a for _, _, a in out) / len(out)
     return spark.createDataFrame([(f, n, a, mean) for f, n, a in out],
