@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from ohlcflow.llm.quality_classifier import fit_quality, score_quality
 from ohlcflow.llm.quotes import link_quotations
 from ohlcflow.llm.repetition import repeat_lengths, repetition
 from ohlcflow.llm.sharding import assign_shards, jump_hash
-from ohlcflow.llm.substring_dedup import remove_repeated_substrings
+from ohlcflow.llm.substring_dedup import _anchor_table, _anchors, remove_repeated_substrings
 
 SCHEMA = "doc_id long, text string, kept string, source string"
 
@@ -75,6 +76,13 @@ def test_removed_substrings_match_a_dictionary_of_all_windows(docs, texts):
         assert got == expected
 
 
+def test_names_of_windows_take_four_bytes_each():
+    table = pa.table({"block": [0], "doc": [7], "text": [_prose(random.Random(3), 4000)]})
+    found = _anchor_table(50, 8)(table)
+    names = np.unique(_anchors(table.to_batches()[0], 50)[2])
+    assert sum(map(len, found.column("hashes").to_pylist())) == 4 * len(names) > 4000
+
+
 def test_passage_inside_other_lines_is_found(docs):
     flagged = {r.doc_id: r.first_id for r in repeated_paragraphs(docs).where("removed").collect()}
     assert flagged[38] == 37 and flagged[25] == 0 and 24 not in flagged
