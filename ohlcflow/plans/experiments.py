@@ -225,7 +225,8 @@ def kernel_regressor_estimator(gamma: float):
 
 def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single deep regression tree for next close; predictions on the test rows."""
-    return _fit_regressor(spark, data_dir, tree_regressor_estimator())
+    _, data = standardized(standard_split(spark, data_dir), REG_FEATURES)
+    return deep_tree_predictions(data, tree_regressor_estimator(), KEY).withColumnRenamed("prediction", "predicted_close")
 
 
 def forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
