@@ -5,13 +5,16 @@ the epsilon-insensitive loss for numbers.  A pass adds up each fit's loss, gradi
 so a search over settings and folds takes as many passes as its slowest fit, about twenty, and not
 thousands of small jobs.  Both losses have a corner; it is rounded over a width that shrinks from
 step to step, which lets Newton's method follow the solution down to the sharp loss.
+
+Over many rows, every fit is first solved for a sample of them within one task.  That only says
+where to start: the passes over all rows go on until nothing is left to gain, but few are needed.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,7 @@ from ohlcflow.models.stages import fourier_weights
 
 STEPS = np.array([1.0, 0.7, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05, 0.02, 0.0])
 _BLOCK = 8192  # rows mapped at once
+START_ROWS = 32768  # in the sample that gives the first weights, about
 
 
 @dataclass(frozen=True)
@@ -55,14 +59,14 @@ def kernel_map(x: np.ndarray, gamma: float | None, features: int, seed: int) ->
     return np.column_stack([x, np.ones(len(x))])
 
 
-def _losses(y: np.ndarray, f: np.ndarray, width: float, epsilon: float | None):
-    """Rounded loss, and its first and second derivative by f."""
-    if epsilon is None:
-        slack, sign = 1 - y[:, None] * f, -y[:, None]
-    else:
-        slack, sign = np.abs(y[:, None] - f) - epsilon, np.sign(f - y[:, None])
+def _slack(y: np.ndarray, f: np.ndarray, epsilon: float | None) -> np.ndarray:
+    return 1 - y * f if epsilon is None else np.abs(y - f) - epsilon
+
+
+def _loss(slack: np.ndarray, width: float) -> np.ndarray:
+    """The rounded loss: a parabola over ``width``, then a straight line."""
     part = np.clip(slack / width + 0.5, 0, 1)
-    return np.where(part < 1, part * part * width / 2, slack), sign * part, (part > 0) & (part < 1)
+    return part * (slack + width / 2 * (1 - part))
 
 
 def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,20 +77,39 @@ def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield x, part.column("y").to_numpy(), part.column("fold").to_numpy()
 
 
+def _sums(z: np.ndarray, y: np.ndarray, fold: np.ndarray, fits: list[tuple[MarginFit, _State]], epsilon: float | None) -> list[np.ndarray]:
+    """What the next steps of fits in one space need to know of some rows.
+
+    For every fit these are the number of its rows, the losses of all steps, slope and curvature.
+    The products with all weights, and those that give the slopes, are taken for all fits together.
+    """
+    here, ahead = (z @ np.column_stack(x) for x in ([state.weights for _, state in fits], [state.direction for _, state in fits]))
+    slopes, found = np.zeros(here.shape), []
+    upper = np.triu_indices(z.shape[1])
+    for k, (fit, state) in enumerate(fits):
+        mine = np.flatnonzero(fold != fit.without) if fit.without is not None else np.arange(len(y))
+        own, start, step = y[mine], here[mine, k], ahead[mine, k]
+        steps = STEPS if state.direction.any() else STEPS[:1]
+        losses = np.array([_loss(_slack(own, start + size * step, epsilon), state.width).sum() for size in steps])
+        f = start + STEPS[0] * step
+        part = np.clip(_slack(own, f, epsilon) / state.width + 0.5, 0, 1)
+        slopes[mine, k] = part * (-own if epsilon is None else np.sign(f - own))
+        near = z[mine[(part > 0) & (part < 1)]]
+        found.append((len(own), np.broadcast_to(losses, len(STEPS)) if len(steps) == 1 else losses, (near.T @ near)[upper] / state.width))
+    return [np.concatenate([[rows], losses, slope, curve]) for (rows, losses, curve), slope in zip(found, slopes.T @ z)]
+
+
 def _pass(fits: dict[int, tuple[MarginFit, _State]], epsilon: float | None, features: int, seed: int):
+    spaces: dict[float | None, list[int]] = {}
+    for k, (fit, _) in fits.items():
+        spaces.setdefault(fit.gamma, []).append(k)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for x, y, fold in row_blocks(batches):
-            maps = {gamma: kernel_map(x, gamma, features, seed) for gamma in {fit.gamma for fit, _ in fits.values()}}
-            for k, (fit, state) in fits.items():
-                mine = fold != fit.without if fit.without is not None else slice(None)
-                z, own = maps[fit.gamma][mine], y[mine]
-                f = (z @ state.weights)[:, None] + np.outer(z @ state.direction, STEPS)
-                loss, slope, _ = _losses(own, f, state.width, epsilon)
-                _, _, curved = _losses(own, f[:, :1], state.width, epsilon)
-                near = z[curved[:, 0]]
-                new = np.concatenate([[len(own)], loss.sum(axis=0), slope[:, 0] @ z, (near.T @ near)[np.triu_indices(near.shape[1])] / state.width])
-                sums[k] = sums[k] + new if k in sums else new
+            for gamma, own in spaces.items():
+                for k, new in zip(own, _sums(kernel_map(x, gamma, features, seed), y, fold, [fits[k] for k in own], epsilon)):
+                    sums[k] = sums[k] + new if k in sums else new
         yield pa.RecordBatch.from_pydict({"fit": pa.array(sums.keys(), pa.int32()), "total": pa.array((s.tobytes() for s in sums.values()), pa.binary())})
     return run
 
@@ -115,6 +138,32 @@ def margin_rows(data: DataFrame, features: str, label: str, fold: str | None = N
                        (F.col(fold).cast("int") if fold else F.lit(-1)).alias("fold")).persist()
 
 
+def _start_from_sample(rows: DataFrame, count: int, states: dict[MarginFit, _State], sharp: float, epsilon: float | None,
+                       features: int, seed: int, passes: int) -> None:
+    """Move every fit to the solution for a sample of the rows, each solved in a task of its own."""
+    part = rows.sample(START_ROWS / count, seed).toPandas()
+    if not len(part):
+        return
+    x, y, fold = np.stack(part["x"].to_numpy()), part["y"].to_numpy(), part["fold"].to_numpy()
+    fits, scale = list(states.items()), count / len(part)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in batch.column("id").to_pylist():
+                fit, state = fits[k]
+                mine = fold != fit.without if fit.without is not None else slice(None)
+                z = kernel_map(x[mine], fit.gamma, features, seed)
+                for _ in range(passes):
+                    if len(z) and state.open:
+                        _step(replace(fit, C=fit.C * scale), state, _sums(z, y[mine], fold[mine], [(fit, state)], epsilon)[0], sharp)
+                yield pa.RecordBatch.from_pydict({"id": [k], "weights": [state.weights.tobytes()], "width": [float(state.width)]})
+
+    jobs = rows.sparkSession.range(0, len(fits), 1, len(fits))
+    for row in jobs.mapInArrow(solve, "id long, weights binary, width double").collect():
+        state = fits[row["id"]][1]
+        state.weights, state.width = np.frombuffer(row["weights"]).copy(), row["width"]
+
+
 def fit_margins(rows: DataFrame, fits: list[MarginFit], epsilon: float | None = None, features: int = 128, seed: int = 42,
                 passes: int = 80) -> dict[MarginFit, np.ndarray]:
     """Weights of every fit, the intercept last; ``rows`` come from ``margin_rows``.
@@ -134,6 +183,9 @@ def fit_margins(rows: DataFrame, fits: list[MarginFit], epsilon: float | None =
     partitions = rows.rdd.getNumPartitions()
     sizes = {fit: (first[0] if fit.gamma is None else features) + 1 for fit in fits}
     states = {fit: _State(np.append(np.zeros(n - 1), start), np.zeros(n), widest) for fit, n in sizes.items()}
+    count = rows.count()
+    if count > 4 * START_ROWS:
+        _start_from_sample(rows, count, states, sharp, epsilon, features, seed, passes)
     for _ in range(passes):
         going = {k: (fit, states[fit]) for k, fit in enumerate(fits) if states[fit].open}
         if not going:

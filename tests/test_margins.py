@@ -1,7 +1,8 @@
-"""Sums of support-vector fits are added by tasks, whatever the number of partitions."""
+"""Support-vector fits: how few passes they take, who adds up their sums, and where they end."""
 
 import numpy as np
 
+from ohlcflow.models import margins
 from ohlcflow.models.margins import MarginFit, fit_margins
 
 
@@ -20,3 +21,26 @@ def test_the_driver_gets_one_row_for_each_fit(spark, monkeypatch):
     weights = fit_margins(rows, fits)
     assert max(received) <= len(fits)
     assert np.argmax(np.abs(weights[fits[0]][:-1])) == 0
+
+
+def test_a_fit_over_many_rows_takes_few_passes_and_ends_at_the_same_cost(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 3))
+    y = 100 + 20 * np.sin(x[:, 0]) + 5 * x[:, 1] + rng.normal(size=6000)
+    rows = spark.createDataFrame([(a.tolist(), float(b), k % 3) for k, (a, b) in enumerate(zip(x, y))],
+                                 "x array<double>, y double, fold int").repartition(4).persist()
+    passes, add = [], margins.totals_by_fit
+    monkeypatch.setattr(margins, "totals_by_fit", lambda *args: passes.append(1) or add(*args))
+    fit = MarginFit(1.0, 0.2)
+
+    def cost(weights):
+        errors = np.abs(margins.kernel_map(x, fit.gamma, 32, 42) @ weights - y)
+        return 0.5 * (weights[:-1] ** 2).sum() + np.maximum(errors - 0.1, 0).sum()
+
+    plain = cost(fit_margins(rows, [fit], epsilon=0.1, features=32)[fit])
+    before = len(passes)
+    monkeypatch.setattr(margins, "START_ROWS", 1000)
+    started = cost(fit_margins(rows, [fit], epsilon=0.1, features=32)[fit])
+    rows.unpersist()
+    assert len(passes) - before <= before / 2
+    assert abs(started - plain) < 1e-3 * plain
