@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from ohlcflow.functions.columns import right_sized
 from ohlcflow.models import margins
 from ohlcflow.models.margins import MarginFit, fit_margins
 
@@ -44,3 +45,11 @@ def test_a_fit_over_many_rows_takes_few_passes_and_ends_at_the_same_cost(spark,
     rows.unpersist()
     assert len(passes) - before <= before / 2
     assert abs(started - plain) < 1e-3 * plain
+
+
+def test_iterative_fits_run_at_most_two_tasks_a_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 8 * cores)
+    assert right_sized(rows, 10).rdd.getNumPartitions() == 1
+    assert right_sized(rows, 200_000 * 6 * cores).rdd.getNumPartitions() == 2 * cores
+    assert right_sized(rows, 2_000_000 * 3 * cores).rdd.getNumPartitions() == 3 * cores
