@@ -12,15 +12,18 @@ def test_the_driver_gets_one_row_for_each_fit(spark, monkeypatch):
     data = [(x.tolist(), float(x[0] > 0), k % 2) for k, x in enumerate(rng.normal(size=(400, 3)))]
     rows = spark.createDataFrame(data, "x array<double>, y double, fold int").repartition(12)
     fits, received = [MarginFit(1.0), MarginFit(10.0, 0.1), MarginFit(1.0, None, 0)], []
+    sizes = []
     frame = type(rows)
     for name in ("collect", "toLocalIterator"):
         def counted(self, *args, _take=getattr(frame, name), **options):
             found = list(_take(self, *args, **options))
             received.append(len(found))
+            sizes.extend(len(row["total"]) for row in found if "total" in row)
             return found
         monkeypatch.setattr(frame, name, counted)
     weights = fit_margins(rows, fits)
     assert max(received) <= len(fits)
+    assert max(sizes) <= 8 * (2 * 129 + 2)  # weights and direction, not the curvature between all pairs of inputs
     assert np.argmax(np.abs(weights[fits[0]][:-1])) == 0
 
 
@@ -53,3 +56,4 @@ def test_iterative_fits_run_at_most_two_tasks_a_core(spark):
     assert right_sized(rows, 10).rdd.getNumPartitions() == 1
     assert right_sized(rows, 200_000 * 6 * cores).rdd.getNumPartitions() == 2 * cores
     assert right_sized(rows, 2_000_000 * 3 * cores).rdd.getNumPartitions() == 3 * cores
+    assert right_sized(rows, 200_000 * 6 * cores, side_by_side=2).rdd.getNumPartitions() == cores
