@@ -202,6 +202,27 @@ def test_centres_settle_and_never_get_worse(spark):
     assert refine_centres(same, np.array([[1.0, 1.0], [2.0, 2.0]])).sizes.tolist() == [5]
 
 
+def test_random_starts_of_all_cluster_counts_run_side_by_side(spark, monkeypatch):
+    from threading import Barrier
+    from types import SimpleNamespace
+    from ohlcflow.plans import experiments
+    from ohlcflow.schema import CLF_FEATURES
+    rng, together = np.random.default_rng(6), Barrier(2, timeout=60)
+    rows = spark.createDataFrame([(*x.tolist(), "train") for x in rng.normal(1e6, 1, size=(60, len(CLF_FEATURES)))],
+                                 ", ".join(f"{c} double" for c in CLF_FEATURES) + ", split string")
+
+    def start(k, **options):
+        def fit(train):
+            together.wait()
+            return SimpleNamespace(clusterCenters=lambda: rng.normal(size=(k, len(CLF_FEATURES))))
+        return SimpleNamespace(fit=fit)
+
+    monkeypatch.setattr(experiments, "time_split", lambda *args: rows)
+    monkeypatch.setattr(experiments, "KMeans", start)
+    found = experiments.kmeans_elbow(spark, "unused", ks=(2, 3)).collect()
+    assert [sum(r["size"] for r in found if r["k"] == k) for k in (2, 3)] == [60, 60]
+
+
 def test_neighbour_search_shuffles_no_vectors(spark):
     """Only the nearest rows that a task found are shuffled, not every row with every query of its cell."""
     rows = spark.range(400).selectExpr("concat('S', id % 3) symbol", "id ts", "array(cast(id % 20 as double), cast(id % 7 as double)) x", "int(id % 2) label")
