@@ -415,9 +415,10 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     the model across.
     """
     from ohlcflow.plans.features import prepare_causal_features
-    for name, trainer in ((PRICE, train_price_model), (DIRECTION, train_direction_model)):
-        if output_dir(spark, data_dir, name) not in _FITTED:
-            trainer(spark, data_dir)
+    trainers = {PRICE: train_price_model, DIRECTION: train_direction_model}
+    missing = [trainer for name, trainer in trainers.items() if output_dir(spark, data_dir, name) not in _FITTED]
+    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
+        list(pool.map(lambda trainer: trainer(spark, data_dir), missing))
     feats = prepare_causal_features(spark, data_dir)
     checks = []
     for name in (PRICE, DIRECTION):

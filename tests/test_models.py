@@ -223,6 +223,21 @@ def test_random_starts_of_all_cluster_counts_run_side_by_side(spark, monkeypatch
     assert [sum(r["size"] for r in found if r["k"] == k) for k in (2, 3)] == [60, 60]
 
 
+def test_both_models_of_the_round_trip_train_side_by_side(spark, monkeypatch, tmp_path):
+    from threading import Barrier
+    from ohlcflow.plans import production
+    together = Barrier(2, timeout=30)
+
+    def train(*args):
+        together.wait()
+        raise LookupError("both have started")
+
+    monkeypatch.setattr(production, "train_price_model", train)
+    monkeypatch.setattr(production, "train_direction_model", train)
+    with pytest.raises(LookupError):
+        production.model_round_trip(spark, str(tmp_path))
+
+
 def test_neighbour_search_shuffles_no_vectors(spark):
     """Only the nearest rows that a task found are shuffled, not every row with every query of its cell."""
     rows = spark.range(400).selectExpr("concat('S', id % 3) symbol", "id ts", "array(cast(id % 20 as double), cast(id % 7 as double)) x", "int(id % 2) label")
